@@ -237,3 +237,28 @@ __all__ = [
     "event_timeseries", "realtime_visitors", "site_overview", "daily_site_kpis", "approx_site_visitors",
     "approx_site_visitors_sketches", "merge_visitor_sketches", "day_bucket", "DAY_MS",
 ]
+
+
+def site_kpis(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per website_id with events: pageviews, distinct visitors, visits, bounces, total duration, revenue.
+
+    Visitors are distinct visitor hashes (a person on two days counts twice);
+    visits, bounces and duration (ms) come from the sessions.
+    """
+    ev = events.select("website_id", F.when(F.col("type") == 0, 1).otherwise(0).alias("_pv"),
+                       F.when(F.col("val") > 0, F.col("val")).cast(MONEY).alias("_rev"),
+                       F.col("visitor_hash").alias("_visitor"), F.lit(None).cast("int").alias("_bounce"),
+                       F.lit(None).cast("long").alias("_dur_ms"), F.lit(1).alias("_event"))
+    ss = sessions.select("website_id", F.lit(0).alias("_pv"), F.lit(None).cast(MONEY).alias("_rev"),
+                         F.lit(None).cast("binary").alias("_visitor"), F.col("is_bounce").alias("_bounce"),
+                         (epoch_ms("last_seen_at") - epoch_ms("started_at")).alias("_dur_ms"),
+                         F.lit(None).cast("int").alias("_event"))
+    return (ev.unionByName(ss).groupBy("website_id")
+            .agg(F.sum("_pv").cast("long").alias("pageviews"),
+                 F.countDistinct("_visitor").cast("long").alias("visitors"),
+                 F.count("_bounce").cast("long").alias("visits"),
+                 F.coalesce(F.sum("_bounce"), F.lit(0)).cast("long").alias("bounces"),
+                 F.coalesce(F.sum("_dur_ms"), F.lit(0)).cast("long").alias("duration_ms"),
+                 F.coalesce(F.sum("_rev"), F.lit(0)).cast("double").alias("revenue"),
+                 F.count("_event").alias("_events"))
+            .filter(F.col("_events") > 0).drop("_events"))

@@ -20,6 +20,11 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Enrichment derives columns through long chains of aliases (URL parts, IP
+    # words, prop entries). Constraint propagation re-substitutes every alias
+    # into inferred constraints, which grows exponentially with chain length;
+    # the filters it would infer are not needed here.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -36,7 +41,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Jobs bucket time by UTC; refuse to run in another session time zone."""
+    """Prepare a caller's session for a job.
+
+    Jobs bucket time by UTC, so another session time zone is refused. Constraint
+    propagation is switched off (see ``SESSION_DEFAULTS``) because the derived
+    column chains of enrichment make it grow exponentially.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     tz = spark.conf.get("spark.sql.session.timeZone")
     if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
         raise ValueError(f"pathlytics needs spark.sql.session.timeZone=UTC, found {tz!r}")
