@@ -15,14 +15,20 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pathlytics.functions.urls import decoded_pairs, first_param
 
+# Ship this module's decoder to Python workers by value, so executors need no
+# installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_BODY_BYTES = 16_384
 TEXT_FIELDS = ["n", "u", "r", "l", "t", "hn"]
 INT_FIELDS = ["w", "h"]
@@ -53,17 +59,21 @@ def _reject_constant(name):
     raise ValueError(f"not a JSON number: {name}")
 
 
-_DECODER = json.JSONDecoder(parse_int=_Integer, parse_float=_Number, parse_constant=_reject_constant)
 _EMPTY = {"ok": False}
 
 
+def _json_decoder() -> json.JSONDecoder:
+    """A strict decoder keeping number text; built per process (it cannot be pickled)."""
+    return json.JSONDecoder(parse_int=_Integer, parse_float=_Number, parse_constant=_reject_constant)
+
+
 def _text(v):
     if isinstance(v, str):  # strings and numbers (kept as written)
         return str(v)
     raise ValueError("not text")
 
 
-def decode_body(body: str | None) -> dict:
+def decode_body(body: str | None, decoder: json.JSONDecoder | None = None) -> dict:
     """Decode one beacon body; ``{"ok": False}`` when it is not a valid payload object."""
     if body is None:
         return _EMPTY
@@ -71,7 +81,7 @@ def decode_body(body: str | None) -> dict:
     if len(raw) > MAX_BODY_BYTES:
         body = raw[:MAX_BODY_BYTES].decode("utf-8", errors="replace")
     try:
-        obj = _DECODER.decode(body)
+        obj = (decoder or _json_decoder()).decode(body)
         if not isinstance(obj, dict):
             return _EMPTY
         out = {"ok": True, "p": {}}
@@ -106,7 +116,8 @@ def decode_body(body: str | None) -> dict:
 
 @F.pandas_udf(DECODED)
 def _decode_bodies(bodies: pd.Series) -> pd.DataFrame:
-    rows = [decode_body(b) for b in bodies]
+    decoder = _json_decoder()
+    rows = [decode_body(b, decoder) for b in bodies]
     frame = pd.DataFrame.from_records(rows, columns=[f.name for f in DECODED.fields])
     frame["ok"] = frame["ok"].fillna(False).astype(bool)
     frame["p"] = [p if isinstance(p, dict) else None for p in frame["p"]]

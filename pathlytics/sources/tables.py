@@ -129,8 +129,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` as a file stream with the explicit schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read the table's files in ``root`` as a file stream with the explicit schema.
+
+    New files named ``<name>*.parquet`` arriving in the folder are picked up as
+    new micro-batches.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(root.rstrip("/"))
