@@ -50,8 +50,11 @@ def _enriched_new(spark, root) -> DataFrame:
 def merge_sessions_job(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Stitch the hit log's new events onto the stored sessions; write and return the session table."""
     stored = _t(spark, root, "tracked_events")
-    sessions, added = M.merge_sessions(stored, build_sessions(stored), _enriched_new(spark, root))
     out = out_path or scratch_path(spark, "merged")
+    # The enriched batch is used several times below; write it once and read it back.
+    _enriched_new(spark, root).write.mode("overwrite").parquet(f"{out}/enriched")
+    new = spark.read.parquet(f"{out}/enriched")
+    sessions, added = M.merge_sessions(stored, build_sessions(stored), new)
     # The new events are written first (they carry their session ids); the
     # session table is then rebuilt from stored data rather than recomputed.
     added.write.mode("overwrite").partitionBy("day").parquet(f"{out}/new_events")
