@@ -133,7 +133,7 @@ def write_events(events: DataFrame, path: str, mode: str = "overwrite") -> None:
     """
     n = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (events.repartitionByRange(n, "day", "website_id", "ts").sortWithinPartitions("day", "website_id", "ts")
-     .write.mode(mode).partitionBy("day").parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("day").parquet(path))
 
 
 def write_sessions(sessions: DataFrame, path: str) -> None:
@@ -141,24 +141,31 @@ def write_sessions(sessions: DataFrame, path: str) -> None:
     n = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (sessions.repartitionByRange(n, "day", "website_id", "started_at")
      .sortWithinPartitions("day", "website_id", "started_at")
-     .write.mode("overwrite").partitionBy("day").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path))
+
+
+ALL_OUTPUTS = ("events", "event_props", "sessions", "rejected")
 
 
 def ingest(hits: DataFrame, sites: DataFrame, salts: DataFrame, geo_ranges: DataFrame, trusted_proxies: DataFrame,
-           out: str, options: IngestOptions = IngestOptions()) -> dict[str, str]:
+           out: str, options: IngestOptions = IngestOptions(), outputs: tuple = ALL_OUTPUTS) -> dict[str, str]:
     """Batch ingest of a hit log into ``out``: events, event_props, sessions and rejected.
 
-    A rerun overwrites the same folders, so it never duplicates. Salts are
-    checked before anything is written. Returns the folder of each table.
+    Events are always written; ``outputs`` selects the other tables. A rerun
+    overwrites the same folders, so it never duplicates. Salts are checked
+    before anything is written. Returns the folder of each table written.
     """
-    paths = {t: f"{out.rstrip('/')}/{t}" for t in ["events", "event_props", "sessions", "rejected"]}
+    paths = {t: f"{out.rstrip('/')}/{t}" for t in ALL_OUTPUTS if t == "events" or t in outputs}
     spark = hits.sparkSession
     enriched = enrich_events(hits, sites, salts, geo_ranges, trusted_proxies, options)
     write_events(sessionized_events(enriched, options), paths["events"])
     stored = spark.read.parquet(paths["events"])
-    explode_props(stored).write.mode("overwrite").parquet(paths["event_props"])
-    write_sessions(build_sessions(stored), paths["sessions"])
-    reject_hits(hits, sites).write.mode("overwrite").parquet(paths["rejected"])
+    if "event_props" in paths:
+        explode_props(stored).write.mode("overwrite").parquet(paths["event_props"])
+    if "sessions" in paths:
+        write_sessions(build_sessions(stored), paths["sessions"])
+    if "rejected" in paths:
+        reject_hits(hits, sites).write.mode("overwrite").parquet(paths["rejected"])
     return paths
 
 

@@ -160,10 +160,10 @@ def sessionize_job(spark: SparkSession, root: str) -> DataFrame:
                                                                 "session_id")
 
 
-def _ingested(spark: SparkSession, root: str, out_path: str | None) -> dict[str, str]:
+def _ingested(spark: SparkSession, root: str, out_path: str | None, outputs: tuple = I.ALL_OUTPUTS) -> dict[str, str]:
     out = out_path or scratch_path(spark, "ingest")
     return I.ingest(_t(spark, root, "hits"), _t(spark, root, "sites"), _t(spark, root, "salts"),
-                    _t(spark, root, "geo_ranges"), _t(spark, root, "trusted_proxies"), out)
+                    _t(spark, root, "geo_ranges"), _t(spark, root, "trusted_proxies"), out, outputs=outputs)
 
 
 def ingest_hits_job(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -173,6 +173,6 @@ def ingest_hits_job(spark: SparkSession, root: str, out_path: str | None = None)
 
 
 def site_kpis_from_hits_job(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Per-site headline figures straight from the raw hit log, via a batch ingest."""
-    paths = _ingested(spark, root, out_path)
+    """Per-site headline figures straight from the raw hit log, via a batch ingest of events and sessions."""
+    paths = _ingested(spark, root, out_path, outputs=("sessions",))
     return site_kpis(spark.read.parquet(paths["events"]), spark.read.parquet(paths["sessions"]))
