@@ -81,8 +81,12 @@ def rollup_dimensions(events: DataFrame, dimensions=None) -> DataFrame:
     skipped.
     """
     rows = _event_dimension_rows(events, dimensions)
-    return (rows.groupBy("website_id", "bucket_day", "dimension", "value")
-            .agg(F.count(F.lit(1)).alias("pageviews"),
+    # Collapse repeated (session, visitor) rows first: the two exact distinct
+    # counts below expand their input twice, so it should be as small as possible.
+    per_visit = (rows.groupBy("website_id", "bucket_day", "dimension", "value", "session_id", "visitor_hash")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    return (per_visit.groupBy("website_id", "bucket_day", "dimension", "value")
+            .agg(F.sum("n").cast("long").alias("pageviews"),
                  F.countDistinct("session_id").alias("sessions"),
                  F.countDistinct("visitor_hash").alias("visitors"))
             .select(*DIM_COLUMNS))
