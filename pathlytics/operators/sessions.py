@@ -133,3 +133,20 @@ def build_sessions(events: DataFrame) -> DataFrame:
 
 def session_duration_ms(sessions: DataFrame) -> Column:
     return epoch_ms("last_seen_at") - epoch_ms("started_at")
+
+
+def build_session_facts(events: DataFrame) -> DataFrame:
+    """The session columns headline figures need, from the fewest event columns.
+
+    (session_id, website_id, visitor_hash, day, started_at, last_seen_at,
+    pageviews, events, is_bounce), with the same rules as ``build_sessions``;
+    reading only seven event columns keeps the scan and the shuffle narrow.
+    """
+    order = F.struct("ts", "event_id")
+    agg = events.groupBy("session_id").agg(
+        F.min_by(F.struct("website_id", "visitor_hash", "day"), order).alias("f"),
+        F.min("ts").alias("started_at"), F.max("ts").alias("last_seen_at"),
+        F.count_if(F.col("type") == 0).alias("pageviews"), F.count(F.lit(1)).alias("events"))
+    return agg.select("session_id", "f.website_id", "f.visitor_hash", "f.day", "started_at", "last_seen_at",
+                      F.col("pageviews").cast("long"), F.col("events").cast("long"),
+                      F.when(F.col("pageviews") <= 1, 1).otherwise(0).cast("int").alias("is_bounce"))

@@ -13,7 +13,7 @@ from pathlytics.functions.timefn import DAY_MS, HOUR_MS, to_ms
 from pathlytics.operators import funnels as funnel_ops
 from pathlytics.operators import reports, topn
 from pathlytics.operators.scope import resolve_range
-from pathlytics.operators.sessions import build_sessions
+from pathlytics.operators.sessions import build_session_facts, build_sessions
 from pathlytics.plans import ingest as I
 from pathlytics.plans import maintenance as M
 from pathlytics.session import ensure_utc, scratch_path
@@ -91,7 +91,7 @@ def refresh_hourly_rollup_job(spark: SparkSession, root: str, now: str = TICK_NO
     """Rollup tick for the hourly table: rebuild the trailing three hours, keep older buckets."""
     events = _t(spark, root, "tracked_events")
     from_hour, _ = M.tick_bounds(now)
-    table = M.refresh_hourly(_t(spark, root, "hourly_stats"), events, build_sessions(events), from_hour)
+    table = M.refresh_hourly(_t(spark, root, "hourly_stats"), events, build_session_facts(events), from_hour)
     return _publish_one(spark, "hourly_stats", table, out_path)
 
 
@@ -108,7 +108,7 @@ def backfill_hourly_rollup_job(spark: SparkSession, root: str, since: str = EXPI
                                out_path: str | None = None) -> DataFrame:
     """Rebuild every hourly bucket the stored events fully cover; keep expired history."""
     events = _t(spark, root, "tracked_events")
-    table = M.refresh_hourly(_t(spark, root, "hourly_stats"), events, build_sessions(events),
+    table = M.refresh_hourly(_t(spark, root, "hourly_stats"), events, build_session_facts(events),
                              to_ms(since) // HOUR_MS)
     return _publish_one(spark, "hourly_stats", table, out_path)
 
@@ -149,13 +149,12 @@ def dashboard_job(spark: SparkSession, root: str, site_id: int = 0, key: str = "
                   from_date: str | None = None, to_date: str | None = None) -> DataFrame:
     """The full dashboard for one site and range in one run, as (section, row_no, data) rows.
 
-    Sections: summary, series (hourly or daily by the range), one per top panel,
-    vitals, live and funnel (the site's newest saved funnel). ``data`` is a JSON
+    Sections: summary, series (hourly or daily by the range), panels (one row per
+    dimension and rank), vitals, live and funnel (the site's newest saved funnel). ``data`` is a JSON
     object per row.
     """
     r = resolve_range(key, now, from_date, to_date)
     events = _t(spark, root, "tracked_events")
-    sessions = build_sessions(events)
     stats, dims = _t(spark, root, "hourly_stats"), _t(spark, root, "daily_dims")
     series = (reports.timeseries_hourly if r.interval == "hour" else reports.timeseries_daily)(
         stats, site_id, r.start_ms, r.end_ms)
@@ -168,7 +167,7 @@ def dashboard_job(spark: SparkSession, root: str, site_id: int = 0, key: str = "
     funnel_rows = funnel_ops.saved_funnels(newest, events.filter(
         (F.lit(site_id) == 0) | (F.col("website_id") == site_id)), r.start_ms, r.end_ms, latest_only=False)
     sections = {
-        "summary": (reports.summary(events, sessions, site_id, r.start_ms, r.end_ms), []),
+        "summary": (reports.summary(events, build_session_facts(events), site_id, r.start_ms, r.end_ms), []),
         "series": (series, ["bucket_start"]),
         "panels": (topn.top_panels(dims, site_id, r.start_ms, r.end_ms), ["dimension", "rank"]),
         "vitals": (reports.web_vitals(events, site_id, r.start_ms, r.end_ms), []),

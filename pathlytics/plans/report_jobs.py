@@ -16,7 +16,7 @@ from pathlytics.operators import funnels as funnel_ops
 from pathlytics.operators import reports, topn
 from pathlytics.operators.rollups import rollup_dimensions, rollup_entry_exit, rollup_hourly
 from pathlytics.operators.scope import filter_scope, resolve_range
-from pathlytics.operators.sessions import build_sessions
+from pathlytics.operators.sessions import build_session_facts, build_sessions
 from pathlytics.session import ensure_utc, scratch_path
 from pathlytics.sources.tables import read_table
 
@@ -35,6 +35,11 @@ def _sessions(events: DataFrame) -> DataFrame:
     return build_sessions(events)
 
 
+def _session_facts(events: DataFrame) -> DataFrame:
+    """Narrow sessions for reports that need no first-event attributes."""
+    return build_session_facts(events)
+
+
 def filter_scope_job(spark: SparkSession, root: str, site_id: int = 1, key: str = "custom",
                      from_date: str | None = "2026-05-20", to_date: str | None = "2026-05-21",
                      now: str = NOW) -> DataFrame:
@@ -47,7 +52,7 @@ def summary_job(spark: SparkSession, root: str, site_id: int = 0, start=EVENT_RA
                 end=EVENT_RANGE[1]) -> DataFrame:
     """Headline figures for a site and range."""
     ev = _events(spark, root)
-    return reports.summary(ev, _sessions(ev), site_id, to_ms(start), to_ms(end))
+    return reports.summary(ev, _session_facts(ev), site_id, to_ms(start), to_ms(end))
 
 
 def web_vitals_job(spark: SparkSession, root: str, site_id: int = 0, start=EVENT_RANGE[0],
@@ -90,14 +95,14 @@ def site_overview_job(spark: SparkSession, root: str, start=EVENT_RANGE[0], end=
                       now: str = NOW) -> DataFrame:
     """Home page: figures and live visitors per registered site plus a combined row."""
     ev = _events(spark, root)
-    return reports.site_overview(read_table(spark, root, "sites"), ev, _sessions(ev), to_ms(start), to_ms(end),
+    return reports.site_overview(read_table(spark, root, "sites"), ev, _session_facts(ev), to_ms(start), to_ms(end),
                                  to_ms(now))
 
 
 def daily_site_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     """Per site and UTC day figures from stored events."""
     ev = _events(spark, root)
-    return reports.daily_site_kpis(ev, _sessions(ev))
+    return reports.daily_site_kpis(ev, _session_facts(ev))
 
 
 def approx_site_visitors_job(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +118,7 @@ def build_sessions_job(spark: SparkSession, root: str) -> DataFrame:
 def rollup_hourly_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rollup of all stored events."""
     ev = _events(spark, root)
-    return rollup_hourly(ev, _sessions(ev))
+    return rollup_hourly(ev, _session_facts(ev))
 
 
 def rollup_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
