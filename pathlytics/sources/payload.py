@@ -59,7 +59,13 @@ def _reject_constant(name):
     raise ValueError(f"not a JSON number: {name}")
 
 
-_EMPTY = {"ok": False}
+def _invalid() -> dict:
+    """An invalid body: every field present with its default, so every batch column stays typed."""
+    out = {"ok": False, "p": {}}
+    out.update({f: "" for f in TEXT_FIELDS})
+    out.update({f: 0 for f in INT_FIELDS})
+    out.update({f: 0.0 for f in NUMBER_FIELDS})
+    return out
 
 
 def _json_decoder() -> json.JSONDecoder:
@@ -76,14 +82,14 @@ def _text(v):
 def decode_body(body: str | None, decoder: json.JSONDecoder | None = None) -> dict:
     """Decode one beacon body; ``{"ok": False}`` when it is not a valid payload object."""
     if body is None:
-        return _EMPTY
+        return _invalid()
     raw = body.encode("utf-8")
     if len(raw) > MAX_BODY_BYTES:
         body = raw[:MAX_BODY_BYTES].decode("utf-8", errors="replace")
     try:
         obj = (decoder or _json_decoder()).decode(body)
         if not isinstance(obj, dict):
-            return _EMPTY
+            return _invalid()
         out = {"ok": True, "p": {}}
         for f in TEXT_FIELDS:
             v = obj.get(f)
@@ -95,7 +101,7 @@ def decode_body(body: str | None, decoder: json.JSONDecoder | None = None) -> di
             elif isinstance(v, _Number) and v.is_int and -(1 << 63) <= int(v) < (1 << 63):
                 out[f] = int(v)
             else:
-                return _EMPTY
+                return _invalid()
         for f in NUMBER_FIELDS:
             v = obj.get(f)
             if v is None:
@@ -103,15 +109,15 @@ def decode_body(body: str | None, decoder: json.JSONDecoder | None = None) -> di
             elif isinstance(v, _Number) and math.isfinite(float(v)):
                 out[f] = float(v)
             else:
-                return _EMPTY
+                return _invalid()
         p = obj.get("p")
         if p is not None:
             if not isinstance(p, dict):
-                return _EMPTY
+                return _invalid()
             out["p"] = {k: _text(v) for k, v in p.items() if v is not None}
         return out
     except (ValueError, RecursionError):
-        return _EMPTY
+        return _invalid()
 
 
 @F.pandas_udf(DECODED)
@@ -120,7 +126,7 @@ def _decode_bodies(bodies: pd.Series) -> pd.DataFrame:
     rows = [decode_body(b, decoder) for b in bodies]
     frame = pd.DataFrame.from_records(rows, columns=[f.name for f in DECODED.fields])
     frame["ok"] = frame["ok"].fillna(False).astype(bool)
-    frame["p"] = [p if isinstance(p, dict) else None for p in frame["p"]]
+    frame["p"] = [p if isinstance(p, dict) else {} for p in frame["p"]]
     return frame
 
 
