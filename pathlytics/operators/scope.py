@@ -1,6 +1,6 @@
 """Dashboard ranges and the (site, time) filter every report starts from.
 
-Ranges are resolved on the driver from a handful of parameters (no data is
+Ranges are resolved on the Spark driver from a handful of parameters (no data is
 read); the filter is then a pair of literal bounds on ``ts`` that Parquet can
 push down, plus the ``day`` partition bounds when the input is the
 day-partitioned event store.
