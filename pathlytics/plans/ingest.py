@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +57,28 @@ def with_site(hits: DataFrame, sites: DataFrame) -> DataFrame:
     return hits.join(broadcast_if_small(registry), "collect_token", "left")
 
 
-def decoded_hits(hits: DataFrame, sites: DataFrame) -> DataFrame:
-    """Distinct hits with a valid payload ``_d``: beacons with a valid body (any token)
-    and pixels with a registered token. Adds website_id and domain (NULL if unknown)."""
+def classified_hits(hits: DataFrame, sites: DataFrame) -> DataFrame:
+    """Distinct hits with their site (NULL when unknown), payload ``_d`` and drop ``reason``.
+
+    ``_d`` is the decoded beacon body or the pixel payload (NULL for other
+    kinds); ``reason`` is NULL for hits that ingest keeps. One pass decodes the
+    bodies for both the kept events and the quarantine.
+    """
     h = with_site(distinct_hits(hits), sites)
     h = with_decoded_body(h.withColumn("body", F.when(F.col("kind") == "beacon", F.col("body"))))
     d = (F.when(F.col("kind") == "beacon", F.col("_d"))
          .when((F.col("kind") == "pixel") & F.col("website_id").isNotNull(),
                pixel_payload(F.col("query"), F.col("referer"), F.col("domain"))))
-    return h.withColumn("_d", d).filter(F.col("_d.ok"))
+    reason = (F.when(F.col("website_id").isNull(), F.lit("unknown_token"))
+              .when(~F.coalesce(F.col("kind").isin(*KINDS), F.lit(False)), F.lit("bad_kind"))
+              .when((F.col("kind") == "beacon") & ~F.col("_d.ok"), F.lit("bad_body")))
+    return h.withColumn("_d", d).withColumn("reason", reason).drop("body", "query")
+
+
+def decoded_hits(hits: DataFrame, sites: DataFrame) -> DataFrame:
+    """Distinct hits with a valid payload ``_d``: beacons with a valid body (any token)
+    and pixels with a registered token. Adds website_id and domain (NULL if unknown)."""
+    return classified_hits(hits, sites).filter(F.col("_d.ok")).drop("reason")
 
 
 def enrich_events(hits: DataFrame, sites: DataFrame, salts: DataFrame, geo_ranges: DataFrame,
@@ -77,8 +91,14 @@ def enrich_events(hits: DataFrame, sites: DataFrame, salts: DataFrame, geo_range
     needed_days = (with_site(hits.select("collect_token", "ts"), sites).filter(F.col("website_id").isNotNull())
                    .select(F.to_date("ts").alias("day")))
     require_salts(needed_days, salts)
+    return enrich_decoded(decoded_hits(hits, sites), salts, geo_ranges, trusted_proxies, options)
+
+
+def enrich_decoded(decoded: DataFrame, salts: DataFrame, geo_ranges: DataFrame, trusted_proxies: DataFrame,
+                   options: IngestOptions = IngestOptions()) -> DataFrame:
+    """``enrich_events`` from already decoded hits (see ``decoded_hits``); salts must be checked."""
     trusted, trust_all = trust_list(parse_trusted_proxies(trusted_proxies))
-    base = decoded_hits(hits, sites).filter(F.col("website_id").isNotNull())
+    base = decoded.filter(F.col("website_id").isNotNull() & F.col("_d.ok"))
     base = with_ip_bytes(with_client_ip(base, trusted, trust_all), "client_ip", "_addr")
     base = E.add_event_columns(base).withColumn("ts", F.timestamp_millis(F.unix_millis("ts"))) \
         .withColumn("day", F.to_date("ts"))
@@ -106,12 +126,12 @@ def reject_hits(hits: DataFrame, sites: DataFrame) -> DataFrame:
     Reasons, tested in order: 'unknown_token', 'bad_kind', 'bad_body'.
     Pixels with a known token are never rejected.
     """
-    h = with_site(distinct_hits(hits), sites)
-    h = with_decoded_body(h.withColumn("body", F.when(F.col("kind") == "beacon", F.col("body"))))
-    reason = (F.when(F.col("website_id").isNull(), F.lit("unknown_token"))
-              .when(~F.coalesce(F.col("kind").isin(*KINDS), F.lit(False)), F.lit("bad_kind"))
-              .when((F.col("kind") == "beacon") & ~F.col("_d.ok"), F.lit("bad_body")))
-    return h.select("event_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return rejected_of(classified_hits(hits, sites))
+
+
+def rejected_of(classified: DataFrame) -> DataFrame:
+    """(event_id, reason) rows of classified hits that ingest drops."""
+    return classified.filter(F.col("reason").isNotNull()).select("event_id", "reason")
 
 
 def explode_props(events: DataFrame) -> DataFrame:
@@ -157,7 +177,14 @@ def ingest(hits: DataFrame, sites: DataFrame, salts: DataFrame, geo_ranges: Data
     """
     paths = {t: f"{out.rstrip('/')}/{t}" for t in ALL_OUTPUTS if t == "events" or t in outputs}
     spark = hits.sparkSession
-    enriched = enrich_events(hits, sites, salts, geo_ranges, trusted_proxies, options)
+    needed_days = (with_site(hits.select("collect_token", "ts"), sites).filter(F.col("website_id").isNotNull())
+                   .select(F.to_date("ts").alias("day")))
+    require_salts(needed_days, salts)
+    # One de-duplicating shuffle and one decode pass feed both the events and the
+    # quarantine; the classified hits are kept (memory, spilling to disk) for the
+    # second use and recomputed from the log if an executor is lost.
+    classified = classified_hits(hits, sites).persist(StorageLevel.MEMORY_AND_DISK)
+    enriched = enrich_decoded(classified, salts, geo_ranges, trusted_proxies, options)
     write_events(sessionized_events(enriched, options), paths["events"])
     stored = spark.read.parquet(paths["events"])
     if "event_props" in paths:
@@ -165,7 +192,8 @@ def ingest(hits: DataFrame, sites: DataFrame, salts: DataFrame, geo_ranges: Data
     if "sessions" in paths:
         write_sessions(build_sessions(stored), paths["sessions"])
     if "rejected" in paths:
-        reject_hits(hits, sites).write.mode("overwrite").parquet(paths["rejected"])
+        rejected_of(classified).write.mode("overwrite").parquet(paths["rejected"])
+    classified.unpersist()
     return paths
 
 
