@@ -134,3 +134,21 @@ def test_merge_in_two_batches_equals_once(spark, small_root):
     twice, _ = M.merge_sessions(stored2, step1, new)
     assert rowset(once, SESSION_COLUMNS) == rowset(twice, SESSION_COLUMNS)
     assert once.agg(F.sum("events")).first()[0] == stored.count() + new.join(stored, "event_id", "left_anti").count()
+
+
+def test_approx_visitors_within_bounds(spark, mid_root):
+    from pathlytics.operators.reports import approx_site_visitors, approx_site_visitors_sketches, merge_visitor_sketches
+    events = read_table(spark, mid_root, "tracked_events")
+    exact = events.groupBy("website_id", F.to_date("ts").alias("day")).agg(F.countDistinct("visitor_hash").alias("n"))
+    rows = approx_site_visitors(events).join(exact, ["website_id", "day"]).collect()
+    errors = [abs(r.visitors_estimate - r.n) / r.n for r in rows]
+    assert max(errors) <= 0.05 and sum(e <= 0.02 for e in errors) >= 0.95 * len(errors)
+    merged = merge_visitor_sketches(approx_site_visitors_sketches(events)).collect()
+    per_site = {r.website_id: r.n for r in events.groupBy("website_id")
+                .agg(F.countDistinct("visitor_hash").alias("n")).collect()}
+    assert all(abs(r.visitors_estimate - per_site[r.website_id]) <= 0.05 * per_site[r.website_id] for r in merged)
+
+
+def test_site_kpis_laws(spark, small_root):
+    kpis = ingest_jobs.site_kpis_from_hits_job(spark, small_root, fresh("kpis")).collect()
+    assert kpis and all(r.bounces <= r.visits and r.visitors <= r.visits for r in kpis)
