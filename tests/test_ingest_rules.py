@@ -135,3 +135,20 @@ def test_csv_and_json_lines(spark):
     assert lines[2] == "2026-05-20T10:00:00Z,pageview,,/,,,,,,,,,0,0,0.000,0,0.00"
     js = [r.line for r in json_lines(rows).orderBy("ord").collect()]
     assert js[1] == '{"timestamp":1779271200000,"type":"pageview","url_path":"/"}'
+
+
+def test_top_panels_labels_and_percent(spark):
+    from pathlytics.operators.topn import top_panels, top_values
+    rows = [(1, 20593, "device", "mobile", 4, 2, 2), (1, 20593, "device", "desktop", 2, 1, 1),
+            (1, 20593, "country", " se ", 3, 1, 1), (1, 20593, "country", "ZZ", 1, 1, 1),
+            (1, 20593, "region", "AB", 9, 1, 1), (2, 20593, "path", "/b", 1, 1, 1), (2, 20593, "path", "/a", 1, 1, 1)]
+    dims = spark.createDataFrame(rows, "website_id long, bucket_day long, dimension string, value string, "
+                                       "pageviews long, sessions long, visitors long")
+    day_ms = 20593 * 86_400_000
+    out = {(r.dimension, r.rank): r for r in top_panels(dims, 0, day_ms, day_ms).collect()}
+    assert out[("device", 1)].label == "Mobile" and out[("device", 2)].percent == 50.0
+    assert out[("country", 1)].label == "Sweden" and out[("country", 2)].label == "ZZ"
+    assert not any(d == "region" for d, _ in out)
+    assert [r.value for r in top_values(dims, "path", 0, day_ms, day_ms).orderBy("rank").collect()] == ["/a", "/b"]
+    no_geo = top_panels(dims, 0, day_ms, day_ms, geo_enabled=False).filter(F.col("dimension") == "country").count()
+    assert no_geo == 0
