@@ -152,3 +152,22 @@ def test_approx_visitors_within_bounds(spark, mid_root):
 def test_site_kpis_laws(spark, small_root):
     kpis = ingest_jobs.site_kpis_from_hits_job(spark, small_root, fresh("kpis")).collect()
     assert kpis and all(r.bounces <= r.visits and r.visitors <= r.visits for r in kpis)
+
+
+def test_rollup_stream_over_several_micro_batches(spark, small_root):
+    import pyarrow.parquet as pq
+    from pathlytics.sources.tables import stream_table
+    # Split the stored events into three files by event_id, one micro-batch each;
+    # ts lags id order in places, so rows reach later batches late.
+    table = pq.read_table(os.path.join(small_root, "tracked_events.parquet")).sort_by("event_id")
+    src = fresh("split")
+    third = table.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(table.slice(i * third, third), os.path.join(src, f"tracked_events-{i}.parquet"))
+    out = fresh("multi")
+    S.run_rollup_stream(spark, stream_table(spark, src, "tracked_events", max_files=1), f"{out}/events",
+                        f"{out}/rollup", f"{out}/_checkpoint", "hourly")
+    streamed = spark.read.parquet(f"{out}/rollup").select("website_id", "bucket_hour", "pageviews", "visitors",
+                                                          "sessions")
+    events = read_table(spark, small_root, "tracked_events")
+    assert rowset(streamed, streamed.columns) == rowset(rollup_hourly(events, build_sessions(events)), streamed.columns)
