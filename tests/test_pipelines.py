@@ -171,3 +171,21 @@ def test_rollup_stream_over_several_micro_batches(spark, small_root):
                                                           "sessions")
     events = read_table(spark, small_root, "tracked_events")
     assert rowset(streamed, streamed.columns) == rowset(rollup_hourly(events, build_sessions(events)), streamed.columns)
+
+
+def test_session_stream_over_several_micro_batches(spark, small_root):
+    import pyarrow.parquet as pq
+    from pathlytics.sources.tables import stream_table
+    # Three files of the hit log in event_id order; late lines land in later batches.
+    table = pq.read_table(os.path.join(small_root, "hits.parquet")).sort_by("event_id")
+    src = fresh("hsplit")
+    third = table.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(table.slice(i * third, third), os.path.join(src, f"hits-{i}.parquet"))
+    out = fresh("smulti")
+    tables = S._reference_tables(spark, small_root)
+    S.run_session_stream(spark, stream_table(spark, src, "hits", max_files=1), tables, f"{out}/events",
+                         f"{out}/sessions", f"{out}/_checkpoint")
+    streamed = spark.read.parquet(f"{out}/sessions").select(*SESSION_COLUMNS)
+    batch = build_sessions(I.sessionized_events(ingest_jobs.enrich_events_job(spark, small_root)))
+    assert rowset(streamed, SESSION_COLUMNS) == rowset(batch.select(*SESSION_COLUMNS), SESSION_COLUMNS)
