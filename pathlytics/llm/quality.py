@@ -21,6 +21,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_SYMBOLS_PER_100_WORDS = 25
 MAX_DUPLICATE_LINES_PERCENT = 30
+MIN_DUPLICATE_LINES = 3
 # On a host with a bad record, documents fail at this share of each limit.
 STRICT_SHARE = 0.5
 BAD_HOST_RATE = 0.5
@@ -38,15 +39,18 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     Words are runs without ASCII white space. ``n_repeat_words`` counts the words
     covered by eight-word windows that occur at least twice in the text.
     """
-    hashes = F.transform("_words", lambda w: F.xxhash64(w))
-    window = lambda i: F.xxhash64(*[F.get("_hashes", i + k) for k in range(WINDOW)])
+    joined = lambda name, step: F.transform(name, lambda h, i: F.xxhash64(h, F.get(name, i + step)))
     n_windows = F.size("_words") - (WINDOW - 1)
     same = lambda a, b: F.coalesce(a["h"] == b["h"], F.lit(False))
     return (docs
             .withColumn("_words", F.array_remove(F.split(text_or_empty(text), "[ \\t-\\r]+"), ""))
             .withColumn("_lines", F.filter(F.split(text_or_empty(text), "\n"), lambda x: x.rlike("[^ \\t-\\r]")))
-            .withColumn("_hashes", hashes)
-            .withColumn("_windows", F.when(n_windows >= 2, F.transform(F.sequence(F.lit(0), n_windows - 1), window)))
+            # Hashes of one, two, four and then eight words in a row.
+            .withColumn("_hash1", F.when(n_windows >= 2, F.transform("_words", lambda w: F.xxhash64(w))))
+            .withColumn("_hash2", joined("_hash1", 1))
+            .withColumn("_hash4", joined("_hash2", 2))
+            .withColumn("_hash8", joined("_hash4", 4))
+            .withColumn("_windows", F.when(n_windows >= 2, F.slice("_hash8", 1, n_windows)))
             # Only texts with a repeated window are sorted, to bring equal windows together.
             .withColumn("_sorted", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), F.sort_array(
                 F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
@@ -62,14 +66,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                 (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
                 F.coalesce(F.aggregate("_covered", F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long").alias("n_repeat_words"),
                 F.size("_lines").cast("long").alias("n_lines")))
-            .drop("_words", "_lines", "_hashes", "_windows", "_sorted", "_repeats", "_covered", "_joined"))
+            .drop("_words", "_lines", "_hash1", "_hash2", "_hash4", "_hash8", "_windows", "_sorted", "_repeats", "_covered", "_joined"))
 
 
 def _breaks_rule(share: float) -> Column:
     """Whether a document exceeds ``share`` of any limit on repetition, symbols or repeated lines."""
     over = [(F.col("_m.n_repeat_words") * 100, F.col("_m.n_words") * MAX_REPEATED_PERCENT),
             (F.col("_m.n_symbols") * 100, F.col("_m.n_words") * MAX_SYMBOLS_PER_100_WORDS),
-            (F.col("_m.n_dup_lines") * 100, F.col("_m.n_lines") * MAX_DUPLICATE_LINES_PERCENT)]
+            (F.when(F.col("_m.n_dup_lines") >= MIN_DUPLICATE_LINES, F.col("_m.n_dup_lines") * 100).otherwise(0), F.col("_m.n_lines") * MAX_DUPLICATE_LINES_PERCENT)]
     return reduce(lambda a, b: a | b, [value > limit * share for value, limit in over])
 
 
