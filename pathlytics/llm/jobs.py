@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlytics.llm import quality, sharding
+from pathlytics.llm import exact_dedup, quality, secrets, sharding
 from pathlytics.llm.tables import read_documents
 
 
@@ -19,3 +19,13 @@ def sharding_job(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shard_documents(read_documents(spark, root)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def exact_dedup_job(spark: SparkSession, root: str) -> DataFrame:
+    """The group of equal texts of every document, and which one of it stays."""
+    return exact_dedup.duplicate_report(read_documents(spark, root))
+
+
+def secret_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every text: counts and positions."""
+    return secrets.secret_report(read_documents(spark, root))

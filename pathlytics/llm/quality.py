@@ -91,7 +91,8 @@ def host_verdicts(judged: DataFrame) -> DataFrame:
     between = max((seen["var"] or 0.0) - mean * (1 - mean) * (seen["inverse"] or 0.0), 1e-6)
     strength = min(max(mean * (1 - mean) / between - 1, 1.0), 1e4)
     shrunk = (F.col("bad") + strength * mean) / (F.col("n") + strength)
-    return hosts.where(shrunk > BAD_HOST_RATE).select("_host", shrunk.alias("_host_rate"))
+    # Written first: with its true size known, the few bad hosts are broadcast and no document moves to its host's task.
+    return keep(hosts.where(shrunk > BAD_HOST_RATE).select("_host", shrunk.alias("_host_rate")), "bad-hosts")
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -32,3 +32,13 @@ def text_or_empty(name: str = "text"):
 
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents as written rows ``_row, _doc``: a number that tells repeated rows apart, and all columns."""
+    return keep(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_doc")), "rows")
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """What ``numbered`` was given, less the rows whose ``_row`` is in ``dropped``."""
+    return rows.join(keep(dropped.select("_row"), "dropped"), "_row", "left_anti").select("_doc.*")
