@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlytics.llm import exact_dedup, quality, secrets, sharding
+from pathlytics.llm import exact_dedup, packing, piece_codec, quality, secrets, sharding, token_counts
 from pathlytics.llm.tables import read_documents
 
 
+def _tokenizer_file(name: str, folder: str | None) -> bytes:
+    """A tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol and repetition counts of every document and the verdict of its own and its host's rules."""
     return quality.quality_report(read_documents(spark, root))
@@ -29,3 +37,18 @@ def exact_dedup_job(spark: SparkSession, root: str) -> DataFrame:
 def secret_scan_job(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every text: counts and positions."""
     return secrets.secret_report(read_documents(spark, root))
+
+
+def piece_encoding_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every text encoded with a SentencePiece model and decoded again, checked against the model's own library."""
+    return piece_codec.encode_documents(read_documents(spark, root), _tokenizer_file("piece_bpe_32k.model", tokenizers), with_ids=False)
+
+
+def token_count_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Exact token counts of every text, and which exceed 4,096 tokens."""
+    return token_counts.count_tokens(read_documents(spark, root), _tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def packing_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of at most 1,024 tokens."""
+    return packing.pack_documents(read_documents(spark, root), _tokenizer_file("byte_bpe_50k.json", tokenizers).decode())
