@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlytics.llm import exact_dedup, packing, piece_codec, quality, secrets, sharding, token_counts
+from pathlytics.llm import exact_dedup, language_model, near_dedup, packing, piece_codec, quality, secrets, sharding, token_counts, toxicity
 from pathlytics.llm.tables import read_documents
+from pathlytics.sources.tables import table_path
 
 
 def _tokenizer_file(name: str, folder: str | None) -> bytes:
@@ -52,3 +53,18 @@ def token_count_job(spark: SparkSession, root: str, tokenizers: str | None = Non
 def packing_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of at most 1,024 tokens."""
     return packing.pack_documents(read_documents(spark, root), _tokenizer_file("byte_bpe_50k.json", tokenizers).decode())
+
+
+def near_dedup_job(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return near_dedup.near_duplicate_report(read_documents(spark, root))
+
+
+def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    return toxicity.score_documents(read_documents(spark, root), spark.read.parquet(table_path(root, "labels")))
+
+
+def language_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of every document under a recurrent model of the corpus."""
+    return language_model.score_documents(read_documents(spark, root))

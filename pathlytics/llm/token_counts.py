@@ -28,12 +28,14 @@ class PrefixCounter:
         self.model = SentencePieceProcessor(model_proto=data)
         # The space that opens a word is a token of its own until a letter follows.
         self.open_word = len(self.model.encode("a ")) - len(self.model.encode("a"))
-        self.words = WordTable(self._word_prefixes, limit=200_000)
+        self.words = WordTable(self._word_prefixes, limit=400_000)
 
     def _word_prefixes(self, words: list[str]) -> list[np.ndarray]:
         """For each word the token counts after its opening space, its first character, its second, and so on."""
-        encoded = self.model.encode([word[:k] for word in words for k in range(1, len(word) + 1)], num_threads=1)
-        counts, at, out = np.fromiter(map(len, encoded), np.int32, len(encoded)), 0, []
+        prefixes = [word[:k] for word in words for k in range(1, len(word) + 1)]
+        distinct = list(set(prefixes))
+        known = dict(zip(distinct, map(len, self.model.encode(distinct, num_threads=1))))
+        counts, at, out = np.fromiter(map(known.__getitem__, prefixes), np.int32, len(prefixes)), 0, []
         for word in words:
             out.append(np.concatenate([[self.open_word], counts[at:at + len(word)]]).astype(np.int32))
             at += len(word)

@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 
 BATCH = 1000
-ASCII_CHUNK = re.compile("[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+# A word that a full stop or comma follows is a chunk without it: fewer distinct chunks, and tokens never join the two.
+ASCII_CHUNK = re.compile(r"[ \t-\r]*[^\W\d_]+(?=[.,])|[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 SPACE_CHUNK = re.compile(" *[^ ]+| +")
 # White space beyond ASCII, which can join a run with ASCII white space.
 WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
