@@ -186,9 +186,12 @@ def train(docs: DataFrame, counts: Counts) -> dict[str, np.ndarray]:
         counts, params = shared.value
         own = LanguageModel(counts, {name: p.copy() for name, p in params.items()})
         learner, hasher, seen = Adagrad(own.params, 0.02), WordHasher(), 0
-        for _, texts in batches_of_texts(batches):
+        for batch in batches:
+            # Whole batches, so that texts that learn in step are about as long as each other.
+            texts = [text or "" for text in batch.column("text").to_pylist()]
             seen += len(texts)
-            own.run(_ranks(counts, token_hashes(hasher, texts)), learner)
+            if texts:
+                own.run(_ranks(counts, token_hashes(hasher, texts)), learner)
         if seen:
             flat = np.concatenate([p.ravel() for p in own.params.values()]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), seen))],
