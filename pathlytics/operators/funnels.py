@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pathlytics.functions.timefn import in_range
 from pathlytics.operators.scope import site_filter
 from pathlytics.plans.sizing import broadcast_if_small
+from pathlytics.sources.payload import funnel_steps
 
 STEP_COLUMNS = ["step_no", "step", "count", "percentage", "dropoff"]
 
@@ -105,26 +106,13 @@ def parse_funnel_steps(funnels: DataFrame) -> DataFrame:
 
     The list must be a JSON array; anything else gives no steps. Each element
     gives one step: ``name`` from its text field name and ``is_url`` from its
-    boolean field is_url (keys matched regardless of case); a missing, null or
-    mistyped field, or a non-object element, keeps the defaults '' and false.
+    boolean field is_url (keys matched regardless of case, the last one counts); a
+    missing, null or mistyped field, or a non-object element, keeps the defaults ''
+    and false. Spark's readers accept text after the array and refuse repeated
+    keys, so the lists are read by Python's.
     """
-    v = F.try_parse_json("steps_json")
-    is_array = F.schema_of_variant(v).startswith("ARRAY")
-    elements = F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
-    exploded = (funnels.select("id", "website_id", F.posexplode_outer(elements).alias("pos", "el"))
-                .filter(F.col("el").isNotNull() | F.col("pos").isNotNull()).filter(F.col("pos").isNotNull()))
-    fields = F.try_variant_get(F.col("el"), "$", "map<string,variant>")
-
-    def pick(field: str, vtype: str, cast: str, default):
-        exact = F.try_element_at(fields, F.lit(field))
-        loose = F.try_element_at(F.map_values(F.map_filter(fields, lambda k, _: F.lower(k) == field)), F.lit(1))
-        val = F.coalesce(exact, loose)
-        ok = F.schema_of_variant(val) == vtype
-        return F.when(ok, F.try_variant_get(val, "$", cast)).otherwise(F.lit(default))
-
-    return exploded.select("id", "website_id", (F.col("pos") + 1).cast("int").alias("step_no"),
-                           F.coalesce(pick("name", "STRING", "string", ""), F.lit("")).alias("name"),
-                           F.coalesce(pick("is_url", "BOOLEAN", "boolean", False), F.lit(False)).alias("is_url"))
+    return (funnels.select("id", "website_id", F.posexplode(funnel_steps(F.col("steps_json"))).alias("pos", "step"))
+            .select("id", "website_id", (F.col("pos") + 1).cast("int").alias("step_no"), "step.name", "step.is_url"))
 
 
 def latest_funnels(funnels: DataFrame) -> DataFrame:

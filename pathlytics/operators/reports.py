@@ -18,7 +18,7 @@ from pathlytics.operators.scope import site_filter
 REALTIME_WINDOW_MS = 300_000
 SUMMARY_COLUMNS = ["pageviews", "visitors", "visits", "bounce_rate", "avg_duration_s", "revenue"]
 VITALS = ["lcp", "inp", "cls", "ttfb"]
-MONEY = "decimal(38,9)"
+MONEY = "double"
 
 
 def _summary_inputs(events: DataFrame, sessions: DataFrame, site_id: int, start_ms: int, end_ms: int,

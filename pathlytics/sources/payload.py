@@ -1,4 +1,4 @@
-"""Decoding logged tracking requests into payload rows.
+"""Decoding logged tracking requests into payload rows, and stored funnel steps.
 
 Beacons carry a JSON body; pixels carry a query string.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import sys
 
 import pandas as pd
@@ -30,6 +31,8 @@ from pathlytics.functions.urls import decoded_pairs, first_param
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_BODY_BYTES = 16_384
+# Half of a surrogate pair, as an escape can leave it behind; no text encoding can store it.
+HALF_PAIR = re.compile("[\ud800-\udfff]")
 TEXT_FIELDS = ["n", "u", "r", "l", "t", "hn"]
 INT_FIELDS = ["w", "h"]
 NUMBER_FIELDS = ["lcp", "inp", "cls", "ttfb", "val"]
@@ -43,6 +46,7 @@ DECODED = T.StructType(
     + [T.StructField(f, T.DoubleType()) for f in NUMBER_FIELDS]
     + [T.StructField("p", T.MapType(T.StringType(), T.StringType()))]
 )
+STEPS = T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("is_url", T.BooleanType())]))
 
 
 class _Number(str):
@@ -75,7 +79,7 @@ def _json_decoder() -> json.JSONDecoder:
 
 def _text(v):
     if isinstance(v, str):  # strings and numbers (kept as written)
-        return str(v)
+        return HALF_PAIR.sub("\ufffd", v)
     raise ValueError("not text")
 
 
@@ -114,7 +118,7 @@ def decode_body(body: str | None, decoder: json.JSONDecoder | None = None) -> di
         if p is not None:
             if not isinstance(p, dict):
                 return _invalid()
-            out["p"] = {k: _text(v) for k, v in p.items() if v is not None}
+            out["p"] = {_text(k): _text(v) for k, v in p.items() if v is not None}
         return out
     except (ValueError, RecursionError):
         return _invalid()
@@ -166,8 +170,32 @@ def pixel_payload(query: Column, referer: Column, domain: Column) -> Column:
 
 
 def decode_pixels(hits: DataFrame, sites: DataFrame) -> DataFrame:
-    """(event_id, n, u, r, t) of pixel requests whose collect token is registered."""
+    """(event_id, n, u, r, t) of each distinct pixel request whose collect token is registered."""
     from pathlytics.operators.sites import resolve_sites
-    pixels = resolve_sites(hits.filter(F.col("kind") == "pixel"), sites)
+    pixels = resolve_sites(hits.filter(F.col("kind") == "pixel").dropDuplicates(["event_id"]), sites)
     return pixels.select("event_id", pixel_payload(F.col("query"), F.col("referer"), F.col("domain")).alias("_d")) \
         .select("event_id", "_d.n", "_d.u", "_d.r", "_d.t")
+
+
+def read_steps(text: str | None) -> list[dict]:
+    """The steps of one stored list; none unless the text is a single JSON array and nothing else."""
+    try:
+        elements = json.loads(text or "", object_pairs_hook=tuple, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return []
+    if not isinstance(elements, list):
+        return []
+    steps = []
+    for element in elements:
+        step = {"name": "", "is_url": False}
+        for key, value in element if isinstance(element, tuple) else ():
+            field = key.lower()
+            if field in step and isinstance(value, type(step[field])):
+                step[field] = HALF_PAIR.sub("\ufffd", value) if field == "name" else value
+        steps.append(step)
+    return steps
+
+
+@F.pandas_udf(STEPS)
+def funnel_steps(texts: pd.Series) -> pd.Series:
+    return texts.map(read_steps)

@@ -131,10 +131,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read the table's files in ``root`` as a file stream with the explicit schema.
 
-    New files named ``<name>*.parquet`` arriving in the folder are picked up as
-    new micro-batches.
+    The table is one file, several files named ``<name>*.parquet``, or a folder of
+    part files; new files are picked up as new micro-batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root.rstrip("/"))
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")

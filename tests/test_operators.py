@@ -96,12 +96,12 @@ def test_utm_fields(spark):
 
 
 def test_referrer_classes(spark):
-    refs = ["", "https://www.google.com/search?q=x", "https://t.co/abc", "https://news.ycombinator.com/",
-            "https://www.someblog.io/post", "https://example.com/blog", "https://sub.example.com/x",
-            "https://www.reddit.com/r", "https://microsoft.com/", "https://netflix.com/"]
+    refs = ["", "https://google.com/url?sa=t", "http://t.co/Zz9", "https://news.ycombinator.com/item?id=7",
+            "https://www.garden-notes.net/2026", "http://example.com/", "https://shop.example.com/cart?x=1",
+            "https://old.reddit.com/r/spark", "https://microsoft.com/", "https://netflix.com/"]
     out = _decoded_frame(spark, [{"d": {"r": r}, "domain": "example.com"} for r in refs]).orderBy("i").collect()
     got = [(r.ref_class, r.ref_source) for r in out]
-    assert got == [(0, ""), (1, "Google"), (2, "Twitter"), (2, "Hacker News"), (3, "someblog.io"), (4, ""), (4, ""),
+    assert got == [(0, ""), (1, "Google"), (2, "Twitter"), (2, "Hacker News"), (3, "garden-notes.net"), (4, ""), (4, ""),
                    (2, "Reddit"), (2, "Twitter"), (2, "X")]
 
 
@@ -186,11 +186,11 @@ def test_client_ips(spark):
 
 
 def test_trust_presets(spark):
-    proxies = spark.createDataFrame([(1, " Cloudflare "), (2, "PRIVATE"), (3, "203.0.113.0/24"), (4, "198.51.100.9"),
-                                     (5, ""), (6, "nonsense")], "position int, entry string")
+    proxies = spark.createDataFrame([(1, " Cloudflare "), (2, "PRIVATE"), (3, "192.0.2.64/26"), (4, "2001:db8:7::2"),
+                                     (5, ""), (6, "nonsense"), (7, "11.0.0.0/24/8"), (8, "12.0.0.0/")], "position int, entry string")
     ranges = parse_trusted_proxies(proxies).collect()
-    addrs = {"104.16.5.5": True, "2606:4700::1": True, "10.0.0.5": True, "127.0.0.1": True, "203.0.113.7": True,
-             "198.51.100.9": True, "198.51.100.8": False, "8.8.8.8": False}
+    addrs = {"172.71.9.1": True, "2a06:98c7::2": True, "192.168.77.3": True, "fd12::9": True, "192.0.2.127": True,
+             "2001:db8:7::2": True, "192.0.2.128": False, "2001:db8:7::3": False, "11.0.0.1": False, "12.0.0.1": False}
     df = with_ip_hex(one_col(spark, list(addrs)), "v", "h").orderBy("i").collect()
     for row, expect in zip(df, addrs.values()):
         a = bytes.fromhex(row.h)
@@ -305,10 +305,11 @@ def test_parse_funnel_steps(spark):
     # Step lists made up for the test, dirty on purpose.
     rows = [(1, 1, "f", '[{"name":"/a","is_url":true},{"NAME":"b"},{"name":5,"is_url":"yes"},3]', T0),
             (2, 1, "g", "[]", T0), (3, 1, "h", '[{"name":"/x"', T0), (4, 1, "i", '{"name":"/"}', T0),
-            (5, 1, "j", '[{"name":"caf\\u00e9","is_url":false}]', T0)]
+            (5, 1, "j", '[{"name":"caf\\u00e9","is_url":false}]', T0), (6, 1, "k", '[{"name":"/x"}] junk', T0),
+            (7, 1, "l", '[{"name":"/a","is_url":true,"name":"/b"}]', T0), (8, 1, "m", None, T0)]
     df = spark.createDataFrame(rows, "id long, website_id long, name string, steps_json string, created_at timestamp")
     out = [(r.id, r.step_no, r.name, r.is_url) for r in parse_funnel_steps(df).orderBy("id", "step_no").collect()]
-    assert out == [(1, 1, "/a", True), (1, 2, "b", False), (1, 3, "", False), (1, 4, "", False), (5, 1, "café", False)]
+    assert out == [(1, 1, "/a", True), (1, 2, "b", False), (1, 3, "", False), (1, 4, "", False), (5, 1, "café", False), (7, 1, "/b", True)]
 
 
 # ------------------------------------------------------------------ ranges
