@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathlytics.session import scratch_path
 from pathlytics.sources.tables import table_path
 
+# Folders that ``keep`` has made in this process and nobody has removed yet.
+_made: list[str] = []
+
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
@@ -22,6 +27,7 @@ def keep(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, label)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    _made.append(path)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -42,3 +48,28 @@ def numbered(docs: DataFrame) -> DataFrame:
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """What ``numbered`` was given, less the rows whose ``_row`` is in ``dropped``."""
     return rows.join(keep(dropped.select("_row"), "dropped"), "_row", "left_anti").select("_doc.*")
+
+
+class StageTables:
+    """Removes the working tables of one pipeline stage when the next one starts.
+
+    By then the stage's result is written, and nothing reads them any more. Only
+    folders that ``keep`` made for a stage in this process are touched.
+    """
+
+    def __init__(self):
+        self.done: list[str] = []
+
+    def __call__(self, stage):
+        @wraps(stage)
+        def run(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+            for path in self.done:
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+                _made.remove(path)
+            before = len(_made)
+            result = stage(spark, docs, root)
+            self.done = _made[before:]
+            return result
+
+        return run
