@@ -26,7 +26,8 @@ def keep(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer = df.write.option("compression", "zstd")
+    writer = writer.partitionBy(*partition_by) if partition_by else writer
     _made.append(path)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
