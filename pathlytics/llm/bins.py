@@ -49,18 +49,20 @@ def _fillings(counts: dict[int, int], room: int) -> list[tuple[int, Pattern]]:
         return [(room, ())]
     found: dict[Pattern, int] = {}
     visits = 0
+    exact = set()  # fillings found without waste
 
     def extend(chosen: Pattern, left: int, first: int) -> None:
         nonlocal visits
         visits += 1
         if left and left <= (chosen[-1] if chosen else left) and counts.get(left, 0) > chosen.count(left):
             found[chosen + (left,)] = 0
+            exact.add(chosen + (left,))
             return
         fitted = False
         for k in range(first, len(sizes)):
             size = sizes[k]
             if size <= left and counts[size] > chosen.count(size):
-                if fitted and (visits > FILLING_VISITS or len(chosen) >= DEEP_ITEMS or sum(w == 0 for w in found.values()) >= BRANCHES):
+                if fitted and (visits > FILLING_VISITS or len(chosen) >= DEEP_ITEMS or len(exact) >= BRANCHES):
                     return
                 fitted = True
                 if len(chosen) < DEEP_ITEMS:
@@ -72,8 +74,12 @@ def _fillings(counts: dict[int, int], room: int) -> list[tuple[int, Pattern]]:
                         rest += [other] * take
                         room_left -= take * other
                     found[tuple(rest)] = room_left
+                    if not room_left:
+                        exact.add(tuple(rest))
         if not fitted:
             found[chosen] = left
+            if not left:
+                exact.add(chosen)
 
     extend((), room, 0)
     ranked = sorted((waste, tuple(-s for s in sizes_)) for sizes_, waste in found.items())
