@@ -9,46 +9,37 @@ are then dealt out to the pieces by their rank among pieces of equal length.
 from __future__ import annotations
 
 import zlib
-from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pathlytics.llm.bins import Packing, pack
+from pathlytics.llm.byte_bpe import load_encoder
 from pathlytics.llm.tables import keep, shuffle_width
-from pathlytics.llm.words import WordTable, batches_of_texts, byte_level_chunks
+from pathlytics.llm.words import batches_of_texts
 
 RANK_BITS = 40
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-@cache
-def _tokenizer(data: str) -> Tokenizer:
-    return Tokenizer.from_str(data)
-
-
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
     """Token pieces of every whole text, each text closed by ``end_id``; only the first piece of a long one is short."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches):
-        model, end = _tokenizer(shared.value), np.array([end_id], "<u4").tobytes()
-        words = WordTable(lambda chunks: [np.array(e.ids, "<u4").tobytes()
-                                          for e in model.encode_batch_fast(chunks, add_special_tokens=False)])
+        encoder = load_encoder(shared.value)
         for part, texts in batches_of_texts(batches):
-            split = [byte_level_chunks(text) for text in texts]
-            known, out = words.of(split), []
-            for doc_id, chunks in zip(part.column("doc_id").to_pylist(), split):
-                ids = b"".join([*map(known.__getitem__, chunks), end])
-                n = len(ids) // 4
+            out = []
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), texts):
+                ids = np.array([*encoder.encode(text), end_id], "<u4")
+                n = len(ids)
                 starts = [0, *range(n % capacity or capacity, n, capacity)] if n > capacity else [0]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], n])):
-                    own = ids[4 * start:4 * stop]
-                    out.append((doc_id, piece, start, stop - start, zlib.crc32(own), *([np.frombuffer(own, "<i4")] if with_ids else [])))
+                    own = ids[start:stop]
+                    out.append((doc_id, piece, start, stop - start, zlib.crc32(own), *([own.astype("i4")] if with_ids else [])))
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
                                              names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids])

@@ -1,8 +1,8 @@
 """Encoding texts word by word, with each distinct word encoded once per batch of texts.
 
-Neither kind of tokenizer used here has a token that starts in one word and ends
-after the white space behind it, so a text's tokens are those of its words, each
-taken together with the white space in front of it.
+The SentencePiece models used here have no token that starts in one word and ends
+after the space behind it, so a text's tokens are those of its words, each taken
+together with the space in front of it.
 """
 
 from __future__ import annotations
@@ -13,11 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 
 BATCH = 1000
-# A word that a full stop or comma follows is a chunk without it: fewer distinct chunks, and tokens never join the two.
-ASCII_CHUNK = re.compile(r"[ \t-\r]*[^\W\d_]+(?=[.,])|[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 SPACE_CHUNK = re.compile(" *[^ ]+| +")
-# White space beyond ASCII, which can join a run with ASCII white space.
-WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class WordTable:
@@ -37,13 +33,6 @@ class WordTable:
         return self.known
 
 
-def byte_level_chunks(text: str) -> list[str]:
-    """Chunks for byte-level BPE: white space, then what follows up to the next white space."""
-    if not text.isascii() and WIDE_SPACE.search(text):
-        return [text]
-    return ASCII_CHUNK.findall(text)
-
-
 def marker_words(text: str) -> list[str]:
     """Words for a SentencePiece model that marks each word with one leading space.
 
