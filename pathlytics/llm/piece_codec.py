@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -23,7 +24,8 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 from pathlytics.llm.words import WordTable, batches_of_texts, marker_words
 
 MARKER = "▁"
-NORMAL, UNIGRAM, BPE = 1, 1, 2
+NORMAL, USER_DEFINED = 1, 4
+UNIGRAM, BPE = 1, 2
 
 
 def _merges(pieces: list, ids: dict[str, int]) -> list[tuple[str, str]]:
@@ -70,6 +72,14 @@ def words_are_separate(data: bytes) -> bool:
     return bool(rules.add_dummy_prefix and not rules.remove_extra_whitespaces and not rules.precompiled_charsmap and not crossing)
 
 
+@cache
+def pieces_keep_letters_apart(data: bytes) -> bool:
+    """Whether no piece joins a letter with anything else but the marker before it."""
+    letter = regex.compile(r"\p{L}")
+    joined = [p.piece.lstrip(MARKER) for p in ModelProto.FromString(data).pieces if p.type in (NORMAL, USER_DEFINED)]
+    return all(len(letter.findall(piece)) in (0, len(piece)) for piece in joined)
+
+
 class Encoder:
     """Encodes batches of texts with all cores that the task has."""
 

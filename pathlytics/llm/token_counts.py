@@ -9,15 +9,20 @@ the count after a cut are look-ups; nothing is encoded again.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pathlytics.llm.piece_codec import words_are_separate
+from pathlytics.llm.piece_codec import pieces_keep_letters_apart, words_are_separate
 from pathlytics.llm.words import WordTable, batches_of_texts, marker_words
 
+LETTERS = regex.compile(r"\p{L}+")
+
 
 class PrefixCounter:
     """Prefix counts for a SentencePiece model whose pieces stay within words."""
@@ -27,18 +32,34 @@ class PrefixCounter:
             raise ValueError("prefix counts need a model with marked words, kept spaces and no piece across words")
         self.model = SentencePieceProcessor(model_proto=data)
         # The space that opens a word is a token of its own until a letter follows.
-        self.open_word = len(self.model.encode("a ")) - len(self.model.encode("a"))
-        self.words = WordTable(self._word_prefixes, limit=400_000)
-
-    def _word_prefixes(self, words: list[str]) -> list[np.ndarray]:
-        """For each word the token counts after its opening space, its first character, its second, and so on."""
-        prefixes = [word[:k] for word in words for k in range(1, len(word) + 1)]
+        self.open_word = np.int32(len(self.model.encode("a ")) - len(self.model.encode("a"))).tobytes()
+        self.split_letters = pieces_keep_letters_apart(data)
+        self.words = WordTable(self._word_prefixes)
+
+    def _prefixes(self, chunks: Iterable[str], before: str = "") -> dict[str, np.ndarray]:
+        """For each chunk the tokens that its first character, its first two, and so on add to those of ``before``."""
+        chunks = list(set(chunks))
+        prefixes = [before + chunk[:k] for chunk in chunks for k in range(1, len(chunk) + 1)]
         distinct = list(set(prefixes))
         known = dict(zip(distinct, map(len, self.model.encode(distinct, num_threads=1))))
-        counts, at, out = np.fromiter(map(known.__getitem__, prefixes), np.int32, len(prefixes)), 0, []
-        for word in words:
-            out.append(np.concatenate([[self.open_word], counts[at:at + len(word)]]).astype(np.int32))
-            at += len(word)
+        counts = np.fromiter(map(known.__getitem__, prefixes), np.int32, len(prefixes)) - np.int32(len(self.model.encode(before)))
+        ends = np.cumsum([len(chunk) for chunk in chunks], dtype=np.int64).tolist()
+        return {chunk: counts[start:end] for chunk, start, end in zip(chunks, [0, *ends], ends)}
+
+    def _word_prefixes(self, words: list[str]) -> list[bytes]:
+        """For each word the token counts after its opening space, its first character, its second, and so on.
+
+        Where no piece joins a letter with anything else, a word's leading letters
+        and the signs behind them are counted apart: there are far fewer of each.
+        """
+        leading = [LETTERS.match(word) if self.split_letters else None for word in words]
+        cuts = [match.end() if match else len(word) for match, word in zip(leading, words)]
+        heads = self._prefixes(word[:cut] for cut, word in zip(cuts, words))
+        tails = self._prefixes((word[cut:] for cut, word in zip(cuts, words)), before="a")
+        out = []
+        for word, cut in zip(words, cuts):
+            head = heads[word[:cut]]
+            out.append(self.open_word + head.tobytes() + ((tails[word[cut:]] + head[-1]).tobytes() if cut < len(word) else b""))
         return out
 
     def count(self, texts: list[str]) -> list[np.ndarray]:
@@ -46,12 +67,13 @@ class PrefixCounter:
         split = [marker_words(text) for text in texts]
         known, out = self.words.of(split), []
         for words in split:
-            tables = [known[word] for word in words]
-            if not tables:
+            if not words:
                 out.append(np.zeros(1, np.int32))
                 continue
-            before = np.cumsum([0, *[table[-1] for table in tables[:-1]]], dtype=np.int32)
-            counts = np.concatenate(tables) + np.repeat(before, [len(table) for table in tables])
+            counts = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32).copy()
+            sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+            totals = counts[np.cumsum(sizes) - 1]
+            counts += np.repeat(np.cumsum(totals, dtype=np.int32) - totals, sizes)
             counts[0] = 0  # the first word has no space before it
             out.append(counts)
         return out

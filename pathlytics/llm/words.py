@@ -24,12 +24,11 @@ class WordTable:
 
     def of(self, texts: list[list[str]]) -> dict:
         """A table that holds every word of the texts."""
-        missing = set().union(*texts) - self.known.keys()
+        missing = [word for word in set().union(*texts) if word not in self.known]
         if len(self.known) + len(missing) > self.limit:
             self.known = {}
-            missing = set().union(*texts)
-        listed = list(missing)
-        self.known.update(zip(listed, self.compute(listed)))
+            missing = list(set().union(*texts))
+        self.known.update(zip(missing, self.compute(missing)))
         return self.known
 
 
