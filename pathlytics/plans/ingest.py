@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pathlytics.functions.network import with_ip_bytes
 from pathlytics.operators import enrich as E
-from pathlytics.operators.client_ip import parse_trusted_proxies, trust_list, with_client_ip
+from pathlytics.operators.client_ip import parse_trusted_proxies, with_client_ip
 from pathlytics.operators.geo import apply_edge_country, edge_country_wins, locate
 from pathlytics.operators.identity import attach_salts, require_salts, visitor_hash
 from pathlytics.operators.sessions import SESSION_GAP_MS, build_sessions, sessionize
@@ -97,9 +97,8 @@ def enrich_events(hits: DataFrame, sites: DataFrame, salts: DataFrame, geo_range
 def enrich_decoded(decoded: DataFrame, salts: DataFrame, geo_ranges: DataFrame, trusted_proxies: DataFrame,
                    options: IngestOptions = IngestOptions()) -> DataFrame:
     """``enrich_events`` from already decoded hits (see ``decoded_hits``); salts must be checked."""
-    trusted, trust_all = trust_list(parse_trusted_proxies(trusted_proxies))
     base = decoded.filter(F.col("website_id").isNotNull() & F.col("_d.ok"))
-    base = with_ip_bytes(with_client_ip(base, trusted, trust_all), "client_ip", "_addr")
+    base = with_ip_bytes(with_client_ip(base, parse_trusted_proxies(trusted_proxies)), "client_ip", "_addr")
     base = E.add_event_columns(base).withColumn("ts", F.timestamp_millis(F.unix_millis("ts"))) \
         .withColumn("day", F.to_date("ts"))
     rows = base.select("event_id", "website_id", "client_ip", "user_agent", "edge_country", "_addr", "ts", "day",

@@ -185,6 +185,16 @@ def test_client_ips(spark):
     assert got[1] == "203.0.113.9"
 
 
+def test_long_trust_lists(spark):
+    entries = [(i, f"20.{i // 256}.{i % 256}.0/24") for i in range(1500)] + [(1500, "2001:db8::/20"), (1501, "20.0.0.0/30")]
+    hits = _hits(spark, [{"remote_addr": a, "real_ip_header": "203.0.113.9"}
+                         for a in ("20.0.0.1:80", "20.5.219.255:80", "20.5.220.0:80", "[2001:dff::1]:80", "[2001:1000::1]:80", "unknown", None)])
+    ranges = parse_trusted_proxies(spark.createDataFrame(entries, "position int, entry string"))
+    rows = resolve_client_ips(hits, ranges).collect()
+    assert len(rows) == 7
+    assert {r.event_id for r in rows if r.client_ip == "203.0.113.9"} == {0, 1, 3}
+
+
 def test_trust_presets(spark):
     proxies = spark.createDataFrame([(1, " Cloudflare "), (2, "PRIVATE"), (3, "192.0.2.64/26"), (4, "2001:db8:7::2"),
                                      (5, ""), (6, "nonsense"), (7, "11.0.0.0/24/8"), (8, "12.0.0.0/")], "position int, entry string")
