@@ -9,15 +9,17 @@ only this prefix is merged, and the long lists behind it are skipped; there the
 signatures are compared directly. What agrees often enough is confirmed on the
 full shingle sets.
 
-Short lists give all their pairs. In a long list each text meets those with the
-most common signature, which stand in the middle of a group of edited copies.
+Short lists give all their pairs. In a long list each text first meets those with
+the most common signature, which stand in the middle of a group of edited copies.
+Where a long list still holds several groups after that, its texts are joined
+again, now exactly and by their rarest passages: see ``_missed_links``.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathlytics.llm.components import components
@@ -32,6 +34,7 @@ MIN_MATCHES = 32
 PREFIX = COORDINATES - MIN_MATCHES + 1
 SHORT_LIST = 16
 MIDDLES = 4
+BLOCK_PASSAGES = 100_000
 _RANDOM = np.random.default_rng(7)
 TURNS = _RANDOM.integers(0, 2 ** 64, (COORDINATES, 2), dtype=np.uint64) | np.uint64(1)
 PLACES = _RANDOM.integers(0, 2 ** 64, SHINGLE, dtype=np.uint64) | np.uint64(1)
@@ -76,8 +79,18 @@ def _sets(batches):
                                           pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "shingles"])
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a, b, matches`` of texts (``node, signature``) that agree in enough coordinates."""
+def _agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose signatures agree in enough coordinates, with the number of ``matches``."""
+    one, two = (texts.select(F.col("node").alias(n), F.col("signature").alias(f"_{n}")) for n in "ab")
+    agree = F.size(F.filter(F.zip_with("_a", "_b", lambda x, y: x == y), lambda same: same))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", agree.alias("matches")).where(F.col("matches") >= MIN_MATCHES)
+
+
+def candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a, b, matches`` of texts (``node, signature``) that agree in enough coordinates.
+
+    Also returns the long lists, ``key, node``, of which not every pair was compared.
+    """
     posted = texts.select("node", "copies", F.posexplode("signature")).select(
         "node", "copies", F.shiftleft(F.col("pos").cast("long"), 32).bitwiseOR(F.col("col").cast("long").bitwiseAND(0xFFFFFFFF)).alias("key"))
     shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -97,9 +110,7 @@ def candidates(texts: DataFrame) -> DataFrame:
              .select("node", F.explode("m").alias("b")).where(F.col("node") != F.col("b"))
              .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
     met = pairs.select("a", "b").union(stars).distinct()
-    one, two = (texts.select(F.col("node").alias(n), F.col("signature").alias(f"_{n}")) for n in "ab")
-    agree = F.size(F.filter(F.zip_with("_a", "_b", lambda x, y: x == y), lambda same: same))
-    return keep(met.join(one, "a").join(two, "b").select("a", "b", agree.alias("matches")).where(F.col("matches") >= MIN_MATCHES), "candidates")
+    return keep(_agreeing(met, texts), "candidates"), long_lists.select("key", "node")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -109,6 +120,79 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return keep(pairs.join(one, "a").join(two, "b").where(common * 100 >= union * PERCENT).select("a", "b"), "confirmed")
 
 
+def _block_links(block: pa.Table) -> pa.Table:
+    """Links ``a, b`` between texts of the blocks ``low`` and ``high``, only as many as join their groups."""
+    node, size, own, low, high = (block.column(c).to_numpy() for c in ("node", "n_shingles", "block", "low", "high"))
+    group = np.unique(block.column("root").to_numpy(), return_inverse=True)[1]
+    lists, weights = (block.column(c).combine_chunks() for c in ("passages", "weights"))
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    passage, weight = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1], weights.flatten().to_numpy()
+    others = np.flatnonzero(own == high)
+    theirs = np.concatenate([passage[ends[b]:ends[b + 1]] for b in others])
+    starts = np.concatenate([[0], np.cumsum(np.diff(ends)[others])[:-1]])
+    held = np.zeros(passage.max() + 1, np.int64)
+    links = []
+    for a in np.flatnonzero(own == low):
+        mine = slice(ends[a], ends[a + 1])
+        held[passage[mine]] = weight[mine]
+        common = np.add.reduceat(held[theirs], starts)
+        held[passage[mine]] = 0
+        for b in others[common * 100 >= (size[a] + size[others] - common) * PERCENT]:
+            if group[a] != group[b]:
+                links.append((node[a], node[b]))
+                group[group == group[b]] = group[a]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _missed_links(long_lists: DataFrame, roots: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` between different groups (``node, root``) that share a long list.
+
+    Shingles that stand in exactly the same texts form a passage, so a text is a
+    short list of passages with their numbers of shingles. Two texts that are
+    similar enough have a passage in common that begins in the rarest quarter of
+    either's shingles. Texts are posted under these passages only, and all pairs
+    of different groups in a posting list are compared: one by one where they are
+    few for the list's length, and otherwise block by block. The largest group's
+    texts need not meet each other.
+    """
+    listed = long_lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = F.min("root") < F.max("root")
+    mixed = listed.groupBy("key").agg(several.alias("several")).where("several")
+    unsettled = listed.join(mixed, "key", "left_semi").select("node", "root").distinct()
+    shingles = keep(sets.join(unsettled, "node").select("node", "root", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle")),
+                    "shingles")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("passage")).where("n > 1")
+    held = shingles.join(shared, "shingle").groupBy("node", "root", "n_shingles", "n", "passage").agg(F.count("*").alias("weight"))
+    of_text = Window.partitionBy("node")
+    # Shingles of no other text are the rarest and come before all passages.
+    behind = F.sum("weight").over(of_text.orderBy(F.desc("n"), F.desc("passage")).rowsBetween(Window.unboundedPreceding, 0))
+    held = keep(held.withColumn("posted", (F.col("n_shingles") - behind) * 100 <= F.col("n_shingles") * (100 - PERCENT))
+                .withColumn("width", F.count("*").over(of_text)), "passages")
+
+    posted = held.where("posted").select("passage", "node", "root", "width")
+    by_group = posted.groupBy("passage", "root").agg(F.count("*").alias("n"), F.sum("width").alias("width"))
+    blocks = lambda width: F.ceil(width / BLOCK_PASSAGES)
+    lists = keep(by_group.groupBy("passage").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.sum("width").alias("all"),
+        F.max(F.struct("width", "root")).alias("main"), several.alias("several")).where("several").select(
+        "passage", F.col("main.root").alias("main"), blocks(F.col("main.width")).alias("mains"), blocks(F.col("all") - F.col("main.width")).alias("others"),
+        (F.col("n") * F.col("n") - F.col("within") <= F.col("n") * SHORT_LIST).alias("few")), "passage-lists")
+    short = posted.join(lists.where("few").select("passage", "main"), "passage")
+    one, two = (short.select("passage", "main", F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
+    pairs = (one.where("root_a <> main").join(two.drop("main"), "passage").where("root_a <> root_b")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    long = posted.join(lists.where("not few"), "passage")
+    is_main, chance = F.col("root") == F.col("main"), F.xxhash64("node")
+    long = long.withColumn("block", F.when(is_main, F.col("others") + F.pmod(chance, "mains")).otherwise(F.pmod(chance, "others")))
+    long = long.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains")))))
+    contents = held.groupBy("node", "n_shingles").agg(F.collect_list(F.struct("passage", F.col("weight").cast("int").alias("weight"))).alias("held")).select(
+        "node", "n_shingles", F.col("held.passage").alias("passages"), F.col("held.weight").alias("weights"))
+    met = long.select("passage", "node", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    found = met.join(contents, "node").groupBy("passage", "low", "high").applyInArrow(_block_links, "a long, b long")
+    return keep(found.union(_confirmed(_agreeing(pairs, texts), sets)), "missed-links")
+
+
 def find_near_copies(rows: DataFrame) -> DataFrame:
     """Groups of near-duplicates, for rows with ``_row, doc_id, text``.
 
@@ -123,8 +207,8 @@ def find_near_copies(rows: DataFrame) -> DataFrame:
     texts = sketches.where("n_shingles > 0").groupBy("node").agg(F.first("signature").alias("signature"), F.min("row").alias("row"),
                                                                   F.count("*").alias("copies"))
     texts = keep(texts, "texts")
-    found = candidates(texts)
-    nodes = found.select(F.col("a").alias("node")).union(found.select("b")).distinct()
+    found, long_lists = candidates(texts)
+    nodes = found.select(F.col("a").alias("node")).union(found.select("b")).union(long_lists.select("node")).distinct()
     wanted = texts.join(nodes, "node", "left_semi").select(F.col("row").alias("_row"))
     sets = keep(rows.join(wanted, "_row", "left_semi").select("text").mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
 
@@ -138,6 +222,9 @@ def find_near_copies(rows: DataFrame) -> DataFrame:
     open_pairs = (found.select("a", "b").join(named("a"), "a", "left").join(named("b"), "b", "left")
                   .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b").join(best, ["a", "b"], "left_anti"))
     roots = keep(components(links.union(_confirmed(open_pairs, sets))), "roots")
+    missed = _missed_links(long_lists, roots, texts, sets)
+    if not missed.isEmpty():
+        roots = keep(components(missed.union(roots)), "roots")
 
     grouped = sketches.drop("signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named_groups = (grouped.where(F.col("root").isNotNull()).groupBy("root")

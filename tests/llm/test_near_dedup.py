@@ -64,3 +64,18 @@ def test_odd_rows_and_a_large_group(spark):
     left = drop_near_copies(docs)
     assert left.columns == docs.columns and 10 <= left.count() < 60
     assert near_duplicate_report(docs.limit(0)).count() == 0
+
+
+def test_documents_of_shared_passages(spark):
+    # Made-up pages of a common template and three passages. No two of the first 1,600 share more than one
+    # passage; each of the others shares two with one of them, which is its only near-duplicate.
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    template, pools = [words(70) for _ in range(4)], [[words(40) for _ in range(40)] for _ in range(3)]
+    page = lambda *passages: " ".join(part for pair in zip(template, [*passages, ""]) for part in pair)
+    chosen = [(i, j, (i + j) % 40) for i in range(40) for j in range(40)]
+    rows = [(k, page(*(pool[c] for pool, c in zip(pools, at)))) for k, at in enumerate(chosen)]
+    twins = {1600 + k: 41 * k for k in range(40)}
+    rows += [(k, page(pools[0][chosen[of][0]], pools[1][chosen[of][1]], words(40))) for k, of in twins.items()]
+    found = near_duplicate_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found if r.doc_id != r.component_id} == twins
