@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlytics.llm import exact_dedup, language_model, near_dedup, packing, piece_codec, quality, secrets, sharding, token_counts, toxicity
+from pathlytics.llm import (exact_dedup, jaccard_join, language_model, lexical_search, near_dedup, packing, piece_codec, quality, secrets,
+                            sharding, token_counts, toxicity, whitening)
 from pathlytics.llm.tables import read_documents
 from pathlytics.sources.tables import table_path
 
@@ -68,3 +69,19 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
 def language_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Log-likelihood of every document under a recurrent model of the corpus."""
     return language_model.score_documents(read_documents(spark, root))
+
+
+def lexical_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_documents(spark, root))
+    return lexical_search.search(index, spark.read.parquet(table_path(root, "benchmark")))
+
+
+def whitening_job(spark: SparkSession, root: str) -> DataFrame:
+    """The eight leading whitened components of every embedding."""
+    return whitening.whiten(spark.read.parquet(table_path(root, "embeddings")))
+
+
+def jaccard_join_job(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document under links of 80% common shingles."""
+    return jaccard_join.similar_documents(read_documents(spark, root))

@@ -40,7 +40,7 @@ TURNS = _RANDOM.integers(0, 2 ** 64, (COORDINATES, 2), dtype=np.uint64) | np.uin
 PLACES = _RANDOM.integers(0, 2 ** 64, SHINGLE, dtype=np.uint64) | np.uint64(1)
 
 
-def _shingle_sets(hasher: WordHasher, texts: list[str]):
+def shingle_sets(hasher: WordHasher, texts: list[str]):
     """Each text's sorted distinct shingle hashes; a text of fewer words has one shingle, a text without words none."""
     for _, words, firsts in hasher.blocks(texts):
         n = max(0, len(words) - SHINGLE + 1)
@@ -55,7 +55,7 @@ def _shingle_sets(hasher: WordHasher, texts: list[str]):
 def _sketch(batches):
     hasher = WordHasher()
     for part, texts in batches_of_texts(batches):
-        sets = list(_shingle_sets(hasher, texts))
+        sets = list(shingle_sets(hasher, texts))
         sizes = np.array([len(s) for s in sets])
         full = np.flatnonzero(sizes)
         signatures = np.zeros((len(sets), COORDINATES), np.int32)
@@ -71,10 +71,10 @@ def _sketch(batches):
             names=["row", "doc_id", "n_shingles", "node", "signature"])
 
 
-def _sets(batches):
+def shingle_rows(batches):
     hasher = WordHasher()
     for _, texts in batches_of_texts(batches):
-        sets = [s for s in _shingle_sets(hasher, texts) if len(s)]
+        sets = [s for s in shingle_sets(hasher, texts) if len(s)]
         yield pa.RecordBatch.from_arrays([pa.array([mix(s).sum(dtype=np.uint64).view(np.int64) for s in sets], pa.int64()),
                                           pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "shingles"])
 
@@ -210,7 +210,7 @@ def find_near_copies(rows: DataFrame) -> DataFrame:
     found, long_lists = candidates(texts)
     nodes = found.select(F.col("a").alias("node")).union(found.select("b")).union(long_lists.select("node")).distinct()
     wanted = texts.join(nodes, "node", "left_semi").select(F.col("row").alias("_row"))
-    sets = keep(rows.join(wanted, "_row", "left_semi").select("text").mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
+    sets = keep(rows.join(wanted, "_row", "left_semi").select("text").mapInArrow(shingle_rows, "node long, shingles array<long>"), "shingle-sets")
 
     # Each text's best partner first; other pairs need confirming only where that has not joined them already.
     ends = found.union(found.select("b", "a", "matches"))
