@@ -39,14 +39,16 @@ def _counter_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
+def _nodes(sets: list[np.ndarray]) -> pa.Array:
+    """A number for each set that equal sets share."""
+    return pa.array([mix(s).sum(dtype=np.uint64).view(np.int64) if len(s) else None for s in sets], pa.int64())
+
+
 def _sizes(batches):
-    """Each row's set size and a number that equal sets share."""
     hasher = WordHasher()
     for part, texts in batches_of_texts(batches):
         sets = list(shingle_sets(hasher, texts))
-        sizes = np.array([len(s) for s in sets], np.int64)
-        node = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), pa.array(sizes), pa.array(node, mask=sizes == 0)],
+        yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), _nodes(sets)],
                                          names=["row", "doc_id", "n_shingles", "node"])
 
 
@@ -68,7 +70,7 @@ def _add_counts(batches):
 
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How many texts hold a shingle of each counter: 16 MB, whatever the number of texts."""
+    """How often texts hold a shingle of each counter: 16 MB, whatever the number of texts."""
     schema, counts = "at int, counts binary", np.zeros(COUNTERS, np.uint32)
     for row in texts.select("text").mapInArrow(_count_shingles, schema).repartition("at").mapInArrow(_add_counts, schema).collect():
         counts[row["at"]:row["at"] + SLICE] = np.frombuffer(row.counts, np.uint32)
@@ -79,26 +81,26 @@ def _rarest(shared):
     """Each text's rarest shingles: as many as it takes for a similar text to share one."""
     def run(batches):
         hasher = WordHasher()
-        for part, texts in batches_of_texts(batches):
-            sets = list(shingle_sets(hasher, texts))
-            chosen = []
+        for _, texts in batches_of_texts(batches):
+            sets, chosen = list(shingle_sets(hasher, texts)), []
             for own in sets:
                 # The sets are sorted, so shingles of one count keep one order everywhere.
                 order = np.argsort(shared.value[_counter_of(own)], kind="stable")
                 chosen.append(own[order[:len(own) - -(-PERCENT * len(own) // 100) + 1]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([len(s) for s in sets], pa.int64()), pa.array(chosen, pa.list_(pa.int64()))],
+            yield pa.RecordBatch.from_arrays([_nodes(sets), pa.array([len(s) for s in sets], pa.int64()), pa.array(chosen, pa.list_(pa.int64()))],
                                              names=["node", "size", "shingles"])
     return run
 
 
-def columns(texts: DataFrame) -> DataFrame:
+def columns(rows: DataFrame) -> DataFrame:
     """The matrix entries that matter, as written rows ``key, n, weight, node, size``.
 
     ``key`` is a column of ``n`` texts, standing for ``weight`` columns with the same texts.
     """
-    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts))
-    entries = keep(texts.select("node", "text").mapInArrow(_rarest(counts), "node long, size long, shingles array<long>"), "rarest-shingles").select(
-        "node", "size", F.explode("shingles").alias("key"))
+    counts = rows.sparkSession.sparkContext.broadcast(shingle_counts(rows))
+    rarest = rows.select("text").mapInArrow(_rarest(counts), "node long, size long, shingles array<long>").where("size > 0")
+    once = rarest.groupBy("node").agg(F.first(F.struct("size", "shingles")).alias("own"))
+    entries = keep(once.select("node", "own.*"), "rarest-shingles").select("node", "size", F.explode("shingles").alias("key"))
     of_key = entries.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("one"), F.sum(F.xxhash64("node", F.lit(1)).cast("decimal(38,0)")).alias("two"))
     merged = keep(of_key.where("n > 1").groupBy("n", "one", "two").agg(F.min("key").alias("key"), F.count("*").alias("weight")).drop("one", "two"), "columns")
     return keep(entries.join(merged, "key"), "entries")
@@ -130,9 +132,10 @@ def hub_pairs(entries: DataFrame) -> DataFrame:
     many = entries.where(F.col("n") > FEW_TEXTS)
     shared = many.groupBy("node").agg(F.sum(F.col("n") * F.col("weight")).alias("shared"))
     hubs = many.join(shared, "node").groupBy("key").agg(F.max(F.struct("shared", "node"))["node"].alias("hub"))
-    met = (many.join(hubs, "key").where("node <> hub").groupBy("node", "hub").agg(F.sum("weight").alias("weight")))
+    met = (many.join(hubs, "key").where("node <> hub").groupBy("node", "size", "hub").agg(F.sum("weight").alias("weight")))
     best = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("weight"), "hub"))
-    return met.withColumn("best", best).where(F.col("best") <= HUBS).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    # A text that shares little with a hub is left to the blocks.
+    return met.where(F.col("weight") * 25 >= F.col("size")).withColumn("best", best).where(F.col("best") <= HUBS).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -168,7 +171,7 @@ def multiply_block(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def block_links(entries: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+def block_links(entries: DataFrame, roots: DataFrame, sets_of) -> DataFrame:
     """Links between different groups (``node, root``) that stand in one column of many texts."""
     many = entries.where(F.col("n") > FEW_TEXTS).join(roots, "node", "left").select("key", "node", "size", F.coalesce("root", "node").alias("root"))
     by_root = many.groupBy("key", "root").agg(F.count("*").alias("n"))
@@ -186,7 +189,7 @@ def block_links(entries: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFr
         tiles.where("first <> second").select("key", "second", "first", "second"))
     met = rows.join(placed, ["key", "block"]).select("key", "first", "second", "node", "root", (F.col("block") == F.col("first")).alias("in_first"),
                                                      (F.col("block") == F.col("second")).alias("in_second"))
-    return keep(met.join(sets, "node").groupBy("key", "first", "second").applyInArrow(multiply_block, "a long, b long"), "block-links")
+    return keep(met.join(sets_of(rows), "node").groupBy("key", "first", "second").applyInArrow(multiply_block, "a long, b long"), "block-links")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -199,14 +202,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     rows = keep(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"), "rows")
     sizes = keep(rows.mapInArrow(_sizes, "row long, doc_id long, n_shingles long, node long"), "sizes")
-    distinct = sizes.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"))
-    texts = keep(rows.join(distinct, "row").select("node", "text"), "distinct-texts")
-    entries = columns(texts)
-    wanted = entries.select("node").distinct()
-    sets = keep(texts.join(wanted, "node", "left_semi").select("text").mapInArrow(shingle_rows, "node long, shingles array<long>"), "shingle-sets")
-    links = confirmed(overlapping_pairs(entries).union(hub_pairs(entries)).distinct(), sets)
-    roots = keep(components(links), "roots")
-    missed = block_links(entries, roots, sets)
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        wanted = sizes.join(nodes.select("node").distinct(), "node").groupBy("node").agg(F.min("row").alias("row"))
+        return keep(rows.join(wanted, "row", "left_semi").select("text").mapInArrow(shingle_rows, "node long, shingles array<long>"), "shingle-sets")
+
+    entries = columns(rows)
+    pairs = keep(overlapping_pairs(entries).union(hub_pairs(entries)).distinct(), "pairs")
+    roots = keep(components(confirmed(pairs, sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))))), "roots")
+    missed = block_links(entries, roots, sets_of)
     if not missed.isEmpty():
         roots = keep(components(missed.union(roots)), "roots")
     grouped = sizes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
