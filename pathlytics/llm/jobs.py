@@ -43,7 +43,7 @@ def secret_scan_job(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_encoding_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Every text encoded with a SentencePiece model and decoded again, checked against the model's own library."""
-    return piece_codec.encode_documents(read_documents(spark, root), _tokenizer_file("piece_bpe_32k.model", tokenizers), with_ids=False)
+    return piece_codec.encode_documents(read_documents(spark, root), _tokenizer_file("piece_bpe_32k.model", tokenizers))
 
 
 def token_count_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 from pathlytics.llm.words import WordTable, batches_of_texts, marker_words
 
 MARKER = "▁"
-NORMAL, USER_DEFINED = 1, 4
+NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 UNIGRAM, BPE = 1, 2
 
 
@@ -89,6 +89,9 @@ class Encoder:
         # An empty word is a space at the end of a text, which only its marker stands for.
         self.last_space = self.tokenizer.encode("a ").ids[len(self.tokenizer.encode("a").ids):]
         self.words = WordTable(self._word_ids)
+        proto = ModelProto.FromString(data)
+        self.opening_space = proto.normalizer_spec.add_dummy_prefix
+        self.bytes_of = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else p.piece.replace(MARKER, " ").encode() for p in proto.pieces]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(words)
@@ -102,10 +105,23 @@ class Encoder:
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+        """The texts of the ids, put together from the bytes of each piece."""
+        texts = [b"".join(map(self.bytes_of.__getitem__, x.tolist())) for x in ids]
+        return [(t[1:] if self.opening_space and t[:1] == b" " else t).decode(errors="replace") for t in texts]
 
 
-def encode_documents(docs: DataFrame, model: bytes, with_ids: bool = True) -> DataFrame:
+@cache
+def load_encoder(data: bytes) -> Encoder:
+    """One encoder for each worker process, which keeps the words that it has seen."""
+    return Encoder(data)
+
+
+@cache
+def load_library(data: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=data)
+
+
+def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Token ids of every whole text, decoded again and compared with the model's own library.
 
     Returns ``doc_id, n_tokens, ids_crc32, round_trip, parity`` and ``ids``:
@@ -113,17 +129,18 @@ def encode_documents(docs: DataFrame, model: bytes, with_ids: bool = True) -> Da
     the SentencePiece library gives the same ids. Null and empty texts have no
     tokens; every row stays, whatever its id.
     """
-    names = ["doc_id", "n_tokens", "ids_crc32", "round_trip", "parity", *(["ids"] if with_ids else [])]
+    names = ["doc_id", "n_tokens", "ids_crc32", "round_trip", "parity", "ids"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        encoder, library = Encoder(shared.value), SentencePieceProcessor(model_proto=shared.value)
+        encoder, library = load_encoder(shared.value), load_library(shared.value)
         for part, texts in batches_of_texts(batches):
             ids = encoder.encode(texts)
             columns = [part.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array([zlib.crc32(x) for x in ids], pa.int64()),
                        pa.array([a == b for a, b in zip(encoder.decode(ids), texts)]),
-                       pa.array([np.array_equal(a, b) for a, b in zip(ids, library.encode(texts, num_threads=1))])]
-            yield pa.RecordBatch.from_arrays(columns + ([pa.array([x.astype("i4") for x in ids], pa.list_(pa.int32()))] if with_ids else []), names=names)
+                       pa.array([np.array_equal(a, b) for a, b in zip(ids, library.encode(texts, num_threads=1))]),
+                       pa.array([x.astype("i4") for x in ids], pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = "doc_id long, n_tokens long, ids_crc32 long, round_trip boolean, parity boolean" + ", ids array<int>" * with_ids
+    schema = "doc_id long, n_tokens long, ids_crc32 long, round_trip boolean, parity boolean, ids array<int>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)

@@ -145,15 +145,19 @@ def score_documents(docs: DataFrame, labels: DataFrame, sample: dict[int, int] =
     """Toxicity of every whole text: ``doc_id, held_out, score, predicted``.
 
     ``labels`` (``doc_id, toxic``) is used only where crc32 of the id modulo 5 is
-    not 0; at most ``sample[label]`` documents of each label, chosen by hash,
+    not 0; the texts of at most ``sample[label]`` labelled ids, chosen by hash,
     are sent to the driver for training. Null and empty texts get the score of a
     text without words. Every row stays; without usable labels, or with one label
     only, the model follows what there is.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    known = docs.where(~held_out).select("doc_id", "text").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
-    rows = [r for label, most in sample.items() for r in known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(most).collect()]
+    known = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), "toxic").where(~held_out)
+    # Only ids and labels are sorted; the few texts are then fetched in one scan.
+    chosen = [r for label, most in sample.items() for r in known.where(F.col("toxic") == label).distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+              .limit(most).collect()]
+    sampled = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int")
+    rows = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect()
+    rows.sort(key=lambda r: (r.doc_id, r.toxic))
     model, vocabulary = train([r.text or "" for r in rows], [r.toxic for r in rows])
     shared = docs.sparkSession.sparkContext.broadcast((model.params, vocabulary))
 

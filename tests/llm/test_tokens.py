@@ -29,6 +29,15 @@ def test_every_prefix(model):
     assert longest_prefix(np.array([0, 1, 2, 3, 2, 3, 4]), 2) == 4
 
 
+def test_every_prefix_of_long_words(model):
+    library, counter = SentencePieceProcessor(model_proto=model), PrefixCounter(model)
+    texts = [("one,two\nthree;" * 20)[:200], "x" * 150, " " * 140 + "the", "\u4e2d\u6587\U0001f600\xe9" * 40, "eW91IGNhbiByZWFkIHRoaXM" * 8, "a  b" + "thereinafter" * 12 + " c"]
+    for text, counts in zip(texts, counter.count(texts)):
+        assert counts.tolist() == [len(library.encode(text[:i])) for i in range(len(text) + 1)], repr(text)
+    text = "".join(f"{k},{k * k}\n" for k in range(80_000))
+    assert counter.count([text])[0][-1] == len(library.encode(text))
+
+
 def test_counts_of_all_documents(spark, small_root, model):
     library = SentencePieceProcessor(model_proto=model)
     docs = read_documents(spark, small_root).select("doc_id", "text").union(
@@ -49,6 +58,7 @@ def test_encoding_matches_the_library_and_decodes(spark, small_root, model):
     rows = encode_documents(docs, model).collect()
     assert len(rows) == docs.count()
     assert [r.doc_id for r in rows if not r.parity] == []
+    assert all(len(r.ids) == r.n_tokens for r in rows)
     # A marker in the text is read as a space, and so comes back as one.
     assert [r.doc_id for r in rows if not r.round_trip] == [-1 - ODD.index("a▁b ▁ c")]
 
