@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathlytics.functions.timefn import (DAY_MS, HOUR_MS, day_bucket, epoch_ms, hour_bucket,
-                                         in_range, ts_lit)
+                                         in_range, ms_to_date, to_ms, ts_lit)
 from pathlytics.operators.scope import site_filter
 
 REALTIME_WINDOW_MS = 300_000
@@ -262,3 +262,35 @@ def site_kpis(events: DataFrame, sessions: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("_rev"), F.lit(0)).cast("double").alias("revenue"),
                  F.count("_event").alias("_events"))
             .filter(F.col("_events") > 0).drop("_events"))
+
+
+def weeks_before(now) -> tuple[str, int, int, int]:
+    """The first day of the two weeks before ``now``, and in epoch ms their start, their middle and ``now``."""
+    end = to_ms(now)
+    return str(ms_to_date(end - 14 * DAY_MS)), end - 14 * DAY_MS, end - 7 * DAY_MS, end
+
+
+def weekly_site_report(sites: DataFrame, events: DataFrame, sessions: DataFrame, now) -> DataFrame:
+    """Each registered site's seven days before ``now`` beside the seven before those.
+
+    Pageviews and revenue (``val > 0``) come from the events of a period, visits and
+    distinct visitors from the sessions started in it. Sites without data have
+    zeros. ``visits_change`` is in percent, 0 where there were no visits before.
+    """
+    _, start, middle, end = weeks_before(now)
+    nothing = lambda kind: F.lit(None).cast(kind)
+    rows = (events.where(in_range("ts", start, end))
+            .select("website_id", (F.col("ts") >= ts_lit(middle)).alias("recent"), (F.col("type") == 0).cast("int").alias("pv"),
+                    F.when(F.col("val") > 0, F.col("val")).alias("val"), nothing("binary").alias("visitor"))
+            .unionByName(sessions.where(in_range("started_at", start, end)).select(
+                "website_id", (F.col("started_at") >= ts_lit(middle)).alias("recent"), F.lit(0).alias("pv"), nothing("double").alias("val"),
+                F.col("visitor_hash").alias("visitor"))))
+    # Distinct visitors are counted first, so that a busy site's are spread over many tasks.
+    visitors = rows.groupBy("website_id", "recent", "visitor").agg(F.sum("pv").alias("pv"), F.sum("val").alias("val"), F.count("visitor").alias("visits"))
+    figures = {"pageviews": F.sum("pv"), "visitors": F.count("visitor"), "visits": F.sum("visits"), "revenue": F.sum("val")}
+    sums = visitors.groupBy("website_id", "recent").agg(*[value.alias(name) for name, value in figures.items()])
+    period = lambda recent, before: sums.where(F.col("recent") == recent).select("website_id", *[F.col(name).alias(before + name) for name in figures])
+    found = sites.select("website_id", "name").join(period(True, ""), "website_id", "left").join(period(False, "prev_"), "website_id", "left").fillna(0)
+    names = [before + name for before in ("", "prev_") for name in figures]
+    change = F.when(F.col("prev_visits") > 0, (F.col("visits") - F.col("prev_visits")) / F.col("prev_visits") * 100).otherwise(0.0)
+    return found.select("website_id", "name", *[F.col(n).cast("double" if n.endswith("revenue") else "long") for n in names], change.alias("visits_change"))
