@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pathlytics.functions.timefn import DAY_MS, HOUR_MS, to_ms
 from pathlytics.operators import funnels as funnel_ops
 from pathlytics.operators import reports, topn
+from pathlytics.operators.dashboards import site_dashboards
 from pathlytics.operators.scope import resolve_range
 from pathlytics.operators.sessions import build_session_facts, build_sessions
 from pathlytics.plans import ingest as I
@@ -155,7 +156,8 @@ def dashboard_job(spark: SparkSession, root: str, site_id: int = 0, key: str = "
     """
     r = resolve_range(key, now, from_date, to_date)
     events = _t(spark, root, "tracked_events")
-    stats, dims = _t(spark, root, "hourly_stats"), _t(spark, root, "daily_dims")
+    # Expired days come from the stored rollups, later ones from events.
+    stats, dims = backfill_hourly_rollup_job(spark, root), backfill_dim_rollup_job(spark, root)
     series = (reports.timeseries_hourly if r.interval == "hour" else reports.timeseries_daily)(
         stats, site_id, r.start_ms, r.end_ms)
     live = reports.realtime_visitors(events, to_ms(now), site_id).agg(
@@ -181,3 +183,10 @@ def dashboard_job(spark: SparkSession, root: str, site_id: int = 0, key: str = "
                          F.to_json(F.struct(*df.columns)).alias("data"))
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def site_dashboards_job(spark: SparkSession, root: str, key: str = "30d", now: str = NOW) -> DataFrame:
+    """Series and panels of every registered site over one range, from rollup history completed with recent events."""
+    r = resolve_range(key, now)
+    return site_dashboards(_t(spark, root, "sites"), backfill_hourly_rollup_job(spark, root), backfill_dim_rollup_job(spark, root),
+                           r.start_ms, r.end_ms)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pathlytics.functions.timefn import to_ms
 from pathlytics.operators import export as export_ops
 from pathlytics.operators import funnels as funnel_ops
-from pathlytics.operators import reports, topn
+from pathlytics.operators import pages, reports, topn, visits
 from pathlytics.operators.rollups import rollup_dimensions, rollup_entry_exit, rollup_hourly
 from pathlytics.operators.scope import filter_scope, resolve_range
 from pathlytics.operators.sessions import build_session_facts, build_sessions
@@ -190,3 +190,43 @@ def saved_funnels_job(spark: SparkSession, root: str, latest_only: bool = True,
     """Stored funnels (each site's newest by default) evaluated in one job."""
     return funnel_ops.saved_funnels(read_table(spark, root, "funnels"), _events(spark, root), to_ms(start),
                                     to_ms(end), latest_only)
+
+
+def page_flow_job(spark: SparkSession, root: str) -> DataFrame:
+    """Moves from page to page within visits."""
+    return pages.page_flow(_events(spark, root))
+
+
+def page_report_job(spark: SparkSession, root: str, start=EVENT_RANGE[0], end=EVENT_RANGE[1]) -> DataFrame:
+    """Traffic, entries, exits, bounces and reading time of every page."""
+    return pages.page_report(_events(spark, root), to_ms(start), to_ms(end))
+
+
+def page_revenue_job(spark: SparkSession, root: str, start=EVENT_RANGE[0], end=EVENT_RANGE[1]) -> DataFrame:
+    """Sales shared among the pages that their visits had seen."""
+    return pages.page_revenue(_events(spark, root), to_ms(start), to_ms(end))
+
+
+def page_speed_job(spark: SparkSession, root: str, start=EVENT_RANGE[0], end=EVENT_RANGE[1]) -> DataFrame:
+    """Core Web Vitals of every page at the 75th percentile of its loads."""
+    return pages.page_speed(_events(spark, root), to_ms(start), to_ms(end))
+
+
+def campaign_report_job(spark: SparkSession, root: str, site_id: int = 0, start=EVENT_RANGE[0], end=EVENT_RANGE[1]) -> DataFrame:
+    """Visits, pageviews and revenue by the campaign that brought the visit."""
+    return visits.campaign_report(_events(spark, root), site_id, to_ms(start), to_ms(end))
+
+
+def session_length_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every site's visits by duration and by number of pageviews."""
+    return visits.session_length_histogram(_events(spark, root))
+
+
+def prop_breakdown_job(spark: SparkSession, root: str, site_id: int = 0, start=EVENT_RANGE[0], end=EVENT_RANGE[1]) -> DataFrame:
+    """Custom events and their visitors by property value."""
+    return visits.prop_breakdown(_events(spark, root), read_table(spark, root, "event_props"), site_id, to_ms(start), to_ms(end))
+
+
+def traffic_alerts_job(spark: SparkSession, root: str, now: str = NOW) -> DataFrame:
+    """Hours of the last week with unusually many or few visits."""
+    return visits.traffic_alerts(read_table(spark, root, "sites"), _events(spark, root), to_ms(now))

@@ -4,6 +4,7 @@ import pytest
 
 from pathlytics.plans import report_jobs as R
 from pathlytics.plans import report_sql as S
+from pathlytics.plans import visit_sql as V
 from tests.helpers import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -25,6 +26,14 @@ CASES = [
     (R.export_events_job, S.EXPORT_EVENTS_SQL),
     (R.site_overview_job, S.SITE_OVERVIEW_SQL),
     (R.funnel_job, S.FUNNEL_SQL),
+    (R.page_flow_job, V.PAGE_FLOW_SQL),
+    (R.page_report_job, V.PAGE_REPORT_SQL),
+    (R.page_revenue_job, V.PAGE_REVENUE_SQL),
+    (R.page_speed_job, V.PAGE_SPEED_SQL),
+    (R.campaign_report_job, V.CAMPAIGN_REPORT_SQL),
+    (R.session_length_histogram_job, V.SESSION_LENGTH_HISTOGRAM_SQL),
+    (R.prop_breakdown_job, V.PROP_BREAKDOWN_SQL),
+    (R.traffic_alerts_job, V.TRAFFIC_ALERTS_SQL),
 ]
 
 
