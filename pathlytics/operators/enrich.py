@@ -180,7 +180,7 @@ def add_event_columns(df: DataFrame) -> DataFrame:
     pdec = F.col("_pdec")
     df = (df.withColumn("_parsable", F.col("_uok") & pdec.isNotNull())
           .withColumn("_pfull", F.when(pdec == "", F.lit("/"))
-                      .when(F.length(pdec) > 1, F.regexp_replace(pdec, "/+$", "")).otherwise(pdec))
+                      .when(F.length(pdec) > 1, F.regexp_replace(pdec, r"/+\z", "")).otherwise(pdec))
           .withColumn("_pairs", decoded_pairs(F.col("_up.query"))))
     ev_type, name = classify_event(d["n"])
     url_host = F.when(F.col("_uok"), host_of(F.col("_up.authority"))).otherwise(F.lit(""))

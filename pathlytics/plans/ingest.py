@@ -7,8 +7,7 @@ Plan shape for ``enrich_events``:
 2. attach the site by collect token (broadcast of the size-checked registry);
 3. decode the payload (beacon body or pixel query) and derive every event
    column in one projection; the only Python is the beacon body reader;
-4. geolocate through an equi-join on address buckets, joined back on
-   event_id, which reuses step 1's partitioning;
+4. geolocate through one equi-join on address buckets;
 5. hash visitors with the day's salt (broadcast join of one row per day).
 
 ``ingest`` then sessionizes (one shuffle by visitor key and time chunk) and
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pathlytics.functions.network import with_ip_bytes
 from pathlytics.operators import enrich as E
 from pathlytics.operators.client_ip import parse_trusted_proxies, with_client_ip
-from pathlytics.operators.geo import apply_edge_country, edge_country_wins, locate
+from pathlytics.operators.geo import apply_edge_country, edge_country_wins, with_location
 from pathlytics.operators.identity import attach_salts, require_salts, visitor_hash
 from pathlytics.operators.sessions import SESSION_GAP_MS, build_sessions, sessionize
 from pathlytics.plans.sizing import broadcast_if_small
@@ -105,8 +104,7 @@ def enrich_decoded(decoded: DataFrame, salts: DataFrame, geo_ranges: DataFrame,
                        *[c for c in ENRICHED_COLUMNS if c not in ("event_id", "website_id", "visitor_hash", "ts",
                                                                   "day", "country", "region", "city")])
     rows = attach_salts(rows, salts, check=False)
-    found = locate(rows.select("event_id", F.col("_addr").alias("addr")), geo_ranges)
-    rows = rows.join(found, "event_id", "left")
+    rows = with_location(rows, geo_ranges)
     wins = edge_country_wins(F.col("edge_country"), options.edge_country)
     located = [F.when(wins, F.col("edge_country")).otherwise(F.coalesce("country", F.lit(""))).alias("country"),
                F.when(wins, F.lit("")).otherwise(F.coalesce("region", F.lit(""))).alias("region"),

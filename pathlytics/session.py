@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC time, adaptive execution (runtime-checked
 # broadcast, partition coalescing, skew splitting) and no web UI.
@@ -76,14 +75,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the checkpoint folder (survives executor loss)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def path_join(*parts: str) -> str:
-    return os.path.join(*parts) if not parts[0].startswith(("s3", "gs", "abfs", "hdfs")) else "/".join(
-        p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts))

@@ -118,7 +118,7 @@ def decode_body(body: str | None, decoder: json.JSONDecoder | None = None) -> di
         if p is not None:
             if not isinstance(p, dict):
                 return _invalid()
-            out["p"] = {_text(k): _text(v) for k, v in p.items() if v is not None}
+            out["p"] = {_text(k): "" if v is None else _text(v) for k, v in p.items()}
         return out
     except (ValueError, RecursionError):
         return _invalid()
@@ -134,12 +134,16 @@ def _decode_bodies(bodies: pd.Series) -> pd.DataFrame:
     return frame
 
 
+# Marked so that Spark evaluates it once per row, not once for each column and filter that reads it.
+_decode_bodies = _decode_bodies.asNondeterministic()
+
+
 def decode_beacons(hits: DataFrame) -> DataFrame:
     """(event_id, n, u, r, w, h, l, t, hn, lcp, inp, cls, ttfb, val, p) of valid beacon bodies.
 
     One row per distinct event_id of kind 'beacon' whose body (cut to its
     first 16 KiB) is a single JSON object of the payload types. Absent text is
-    '', absent numbers 0, absent p an empty map. Other keys are ignored.
+    '', absent numbers 0, absent p an empty map, a null prop ''. Other keys are ignored.
     """
     beacons = hits.filter(F.col("kind") == "beacon").select("event_id", "body").dropDuplicates(["event_id"])
     return with_decoded_body(beacons).filter(F.col("_d.ok")).select("event_id", *[f"_d.{c}" for c in PAYLOAD_COLUMNS])

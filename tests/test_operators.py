@@ -1,6 +1,7 @@
 """Operator semantics on small rows built here, including odd rows and edge cases."""
 
 import datetime as dt
+import ipaddress
 import random
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 from pathlytics.functions.network import with_cidr_range, with_ip_hex
 from pathlytics.functions.text import byte_cap
 from pathlytics.operators import enrich as E
-from pathlytics.operators.client_ip import parse_trusted_proxies, resolve_client_ips
+from pathlytics.operators.client_ip import CLOUDFLARE_RANGES, PRIVATE_RANGES, parse_trusted_proxies, resolve_client_ips
 from pathlytics.operators.funnels import funnel, parse_funnel_steps
 from pathlytics.operators.identity import visitor_hash
 from pathlytics.operators.scope import resolve_range
@@ -45,7 +46,7 @@ def test_decode_body_validity(body, ok):
 def test_decode_body_values():
     d = decode_body('{"n":1.50,"w":3,"p":{"k":-0.10,"z":null},"n":"last","lcp":12}')
     assert d["n"] == "last" and d["w"] == 3 and d["lcp"] == 12.0
-    assert d["p"] == {"k": "-0.10"}
+    assert d["p"] == {"k": "-0.10", "z": ""}
     assert decode_body('{"n":1.50}')["n"] == "1.50"
     assert decode_body('{"N":"up"}')["n"] == ""
     assert decode_body("{}")["u"] == "" and decode_body("{}")["p"] == {}
@@ -88,6 +89,11 @@ def test_paths_and_hosts(spark):
     assert out[6].hostname == ""
 
 
+def test_only_slashes_at_the_very_end_are_removed(spark):
+    out = _decoded_frame(spark, [{"d": {"u": u}} for u in ("https://x.io/x/%0A", "https://x.io/x//", "https://x.io//")]).orderBy("i").collect()
+    assert [r.url_path for r in out] == ["/x/\n", "/x", ""]
+
+
 def test_utm_fields(spark):
     u = "https://x.io/c?utm_source=google&UTM_MEDIUM=x&utm_medium=cpc&utm_source=second&utm_term=a+b%21&bad=%zz"
     r = _decoded_frame(spark, [{"d": {"u": u}}, {"d": {"u": "https://x.io/%zz?utm_source=a"}}]).orderBy("i").collect()
@@ -96,13 +102,14 @@ def test_utm_fields(spark):
 
 
 def test_referrer_classes(spark):
-    refs = ["", "https://google.com/url?sa=t", "http://t.co/Zz9", "https://news.ycombinator.com/item?id=7",
-            "https://www.garden-notes.net/2026", "http://example.com/", "https://shop.example.com/cart?x=1",
-            "https://old.reddit.com/r/spark", "https://microsoft.com/", "https://netflix.com/"]
-    out = _decoded_frame(spark, [{"d": {"r": r}, "domain": "example.com"} for r in refs]).orderBy("i").collect()
-    got = [(r.ref_class, r.ref_source) for r in out]
-    assert got == [(0, ""), (1, "Google"), (2, "Twitter"), (2, "Hacker News"), (3, "garden-notes.net"), (4, ""), (4, ""),
-                   (2, "Reddit"), (2, "Twitter"), (2, "X")]
+    longest_first = sorted({**E.SEARCH_PATTERNS, **E.SOCIAL_PATTERNS}.items(), key=lambda item: (-len(item[0]), item[0]))
+    hosts = [f"a{pattern}{'' if pattern[-1].isalpha() else 'org'}" for pattern, _ in longest_first]
+    of = lambda host: next((name for kind in (E.SEARCH_PATTERNS, E.SOCIAL_PATTERNS) for pattern, name in longest_first if pattern in kind and pattern in host))
+    cases = {f"https://{host}/x": (1 if any(p in host for p in E.SEARCH_PATTERNS) else 2, of(host)) for host in hosts}
+    cases |= {"HTTPS://me:pw@WWW.Plants.TEST:8443/?q=bing.": (3, "plants.test"), "https://notmysite.test/": (3, "notmysite.test"),
+              "https://mysite.test.evil.test/": (3, "mysite.test.evil.test"), "http://DEEP.er.MySite.test:80": (4, ""), "mysite.test/page": (0, ""), " ": (0, "")}
+    out = _decoded_frame(spark, [{"d": {"r": r}, "domain": "MYSITE.test"} for r in cases]).orderBy("i").collect()
+    assert {r.referrer: (r.ref_class, r.ref_source) for r in out} == cases
 
 
 def test_screens_languages_values_names(spark):
@@ -196,15 +203,17 @@ def test_long_trust_lists(spark):
 
 
 def test_trust_presets(spark):
-    proxies = spark.createDataFrame([(1, " Cloudflare "), (2, "PRIVATE"), (3, "192.0.2.64/26"), (4, "2001:db8:7::2"),
-                                     (5, ""), (6, "nonsense"), (7, "11.0.0.0/24/8"), (8, "12.0.0.0/")], "position int, entry string")
-    ranges = parse_trusted_proxies(proxies).collect()
-    addrs = {"172.71.9.1": True, "2a06:98c7::2": True, "192.168.77.3": True, "fd12::9": True, "192.0.2.127": True,
-             "2001:db8:7::2": True, "192.0.2.128": False, "2001:db8:7::3": False, "11.0.0.1": False, "12.0.0.1": False}
-    df = with_ip_hex(one_col(spark, list(addrs)), "v", "h").orderBy("i").collect()
-    for row, expect in zip(df, addrs.values()):
-        a = bytes.fromhex(row.h)
-        assert any(bytes(r.ip_lo) <= a <= bytes(r.ip_hi) for r in ranges) is expect, row.v
+    """The first and last address of every range are trusted, their outer neighbours only where another range holds them."""
+    own = ["198.18.4.0/23", "3fff:12::/31"]
+    entries = ["\tCLOUDFLARE", "Private ", *own, "198.51.100.77", " ", "10.1.2", "198.18.0.0/33", "198.18.8.0/24/24"]
+    nets = [ipaddress.ip_network(n) for n in [*CLOUDFLARE_RANGES, *PRIVATE_RANGES, *own, "198.51.100.77/32"]]
+    edges = {ip for net in nets for ip in (net[0] - 1, net[0], net[-1], net[-1] + 1)}
+    ranges = parse_trusted_proxies(spark.createDataFrame(list(enumerate(entries)), "position int, entry string")).collect()
+    assert len(ranges) == len(nets)
+    for row in with_ip_hex(one_col(spark, [str(ip) for ip in edges]), "v", "h").collect():
+        address = bytes.fromhex(row.h)
+        wanted = any(ipaddress.ip_address(row.v) in net for net in nets)
+        assert any(bytes(r.ip_lo) <= address <= bytes(r.ip_hi) for r in ranges) is wanted, row.v
 
 
 def test_visitor_hash_check_value(spark):
@@ -288,16 +297,21 @@ def _funnel_events(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_funnel_reference_case(spark):
-    now = T0
-    ms = dt.timedelta(milliseconds=1)
-    ev = _funnel_events(spark, [(1, 1, 10, now - 100 * ms, 0, "", "/"), (2, 1, 10, now - 50 * ms, 0, "", "/pricing"),
-                                (3, 1, 10, now, 1, "signup", ""), (4, 1, 11, now - 100 * ms, 0, "", "/"),
-                                (5, 1, 11, now - 50 * ms, 0, "", "/pricing")])
-    start, end = int((now - dt.timedelta(hours=1)).timestamp() * 1000), int((now + dt.timedelta(hours=1)).timestamp() * 1000)
-    out = funnel(ev, [("/", True), ("/pricing", True), ("signup", False)], 0, start, end).orderBy("step_no").collect()
-    assert [r["count"] for r in out] == [2, 2, 1]
-    assert out[2].percentage == 50.0 and out[0].dropoff == 0.0 and out[2].dropoff == 50.0
+def test_funnel_against_a_plain_walk(spark):
+    rng, steps = random.Random(12), [("/b", True), ("buy", False), ("/b", True), ("/c", True)]
+    log = [(k, 1, rng.randrange(60), T0 + dt.timedelta(seconds=rng.randrange(40)), *rng.choice([(0, "", "/b"), (0, "", "/c"), (1, "buy", "/c"), (1, "/b", "")]))
+           for k in range(500)]
+    reached = [0] * len(steps)
+    for session in {row[2] for row in log}:
+        at = 0
+        for _, _, _, _, kind, name, path in sorted((row for row in log if row[2] == session), key=lambda row: (row[3], row[0])):
+            if at < len(steps) and (path if kind == 0 else name, kind == 0) == steps[at]:
+                reached[at] += 1
+                at += 1
+    start = int(T0.timestamp() * 1000)
+    out = funnel(_funnel_events(spark, log), steps, 0, start, start + 60_000).orderBy("step_no").collect()
+    assert [r["count"] for r in out] == reached and reached[0] > reached[-1] > 0
+    assert [r.percentage for r in out] == pytest.approx([100 * n / reached[0] for n in reached])
 
 
 def test_funnel_repeat_and_order(spark):
