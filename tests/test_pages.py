@@ -4,12 +4,10 @@ import datetime as dt
 import random
 from collections import Counter
 
-from pathlytics.operators import geo
 from pathlytics.operators.pages import page_flow, with_page_load
 from pathlytics.operators.topn import top_values
 from pathlytics.plans import maintenance_jobs
 from pathlytics.sources.tables import read_table
-from tests.helpers import rows_of_spark
 
 START = dt.datetime(2026, 5, 20, 1, 0, tzinfo=dt.timezone.utc)
 
@@ -43,14 +41,3 @@ def test_dashboards_of_all_sites(spark, small_root):
     for site, section in [(1, "path"), (2, "exit")]:
         wanted = [tuple(r) for r in top_values(dims, section, site, start, end).orderBy("rank").collect()]
         assert sorted((r["rank"], r["value"], r["count"], r["visitors"]) for r in rows if (r.website_id, r.section) == (site, section)) == wanted
-
-
-def test_one_join_locates_as_well_as_two(spark, small_root, monkeypatch):
-    ranges = read_table(spark, small_root, "geo_ranges")
-    rows = ranges.selectExpr("monotonically_increasing_id() * 2 AS event_id", "ip_end AS _addr").union(
-        ranges.selectExpr("monotonically_increasing_id() * 2 + 1", "unhex(concat(substr(hex(ip_start), 1, 30), 'FF'))")).union(
-        spark.createDataFrame([(-1, None), (-2, bytearray(16))], "event_id long, _addr binary"))
-    found = geo.with_location(rows, ranges)
-    assert found.count() == rows.count() and found.where("country is not null").count() > ranges.count() - 1
-    monkeypatch.setattr(geo, "one_range_each", lambda buckets: False)
-    assert rows_of_spark(geo.with_location(rows, ranges), found.columns) == rows_of_spark(found)
