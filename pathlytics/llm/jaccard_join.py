@@ -33,6 +33,18 @@ HUBS = 3
 BLOCK_SHINGLES = 200_000
 # Texts of which one is at least 80% as large as the other are at most one band apart.
 BAND = 1.26
+# Bits of the filter that keeps rows without a partner out of a shuffle.
+FILTER_BITS = 1 << 25
+
+
+def likely_in(rows: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``name`` occurs in ``wanted``, and a few others: what is left to join with it.
+
+    The filter is broadcast. It has at most one row for every 64 bits, half a million, whatever the input.
+    """
+    word, bit = (F.expr(e) for e in (f"pmod(xxhash64({name}), {FILTER_BITS}L) div 64", f"cast(pmod(xxhash64({name}), 64L) as int)"))
+    bits = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    return rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
 
 
 def _counter_of(shingles: np.ndarray) -> np.ndarray:
@@ -101,9 +113,9 @@ def columns(rows: DataFrame) -> DataFrame:
     rarest = rows.select("text").mapInArrow(_rarest(counts), "node long, size long, shingles array<long>").where("size > 0")
     once = rarest.groupBy("node").agg(F.first(F.struct("size", "shingles")).alias("own"))
     entries = keep(once.select("node", "own.*"), "rarest-shingles").select("node", "size", F.explode("shingles").alias("key"))
-    of_key = entries.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("one"), F.sum(F.xxhash64("node", F.lit(1)).cast("decimal(38,0)")).alias("two"))
+    of_key = entries.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("two"))
     merged = keep(of_key.where("n > 1").groupBy("n", "one", "two").agg(F.min("key").alias("key"), F.count("*").alias("weight")).drop("one", "two"), "columns")
-    return keep(entries.join(merged, "key"), "entries")
+    return keep(likely_in(entries, "key", merged).join(merged, "key"), "entries")
 
 
 def _need(a: str, b: str) -> F.Column:
@@ -172,13 +184,24 @@ def multiply_block(block: pa.Table) -> pa.Table:
 
 
 def block_links(entries: DataFrame, roots: DataFrame, sets_of) -> DataFrame:
-    """Links between different groups (``node, root``) that stand in one column of many texts."""
-    many = entries.where(F.col("n") > FEW_TEXTS).join(roots, "node", "left").select("key", "node", "size", F.coalesce("root", "node").alias("root"))
-    by_root = many.groupBy("key", "root").agg(F.count("*").alias("n"))
-    mixed = by_root.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    # The largest group's texts need not meet each other.
-    rows = keep(many.join(mixed.drop("groups"), "key").select(
-        "key", "node", "size", "root", (F.col("root") == F.col("largest")).alias("main"), F.floor(F.log(BAND, "size")).alias("band")), "mixed-columns")
+    """Links between different groups (``node, root``) that stand in one column of many texts.
+
+    The columns of a shared passage hold almost the same texts. Those whose most
+    popular column is the same one meet there, and need not meet in any other.
+    """
+    many = entries.where(F.col("n") > FEW_TEXTS).join(roots, "node", "left").select("key", "n", "node", "size", F.coalesce("root", "node").alias("root"))
+    by_root = many.groupBy("key", "root").agg(F.count("*").alias("texts"))
+    mixed = by_root.groupBy("key").agg(F.max(F.struct("texts", "root")).alias("group"), F.count("*").alias("groups")).where("groups > 1")
+    rows = keep(many.join(mixed.drop("groups"), "key"), "mixed-columns")
+    popular = rows.groupBy("node").agg(F.max(F.struct("n", "key"))["key"].alias("popular"))
+    rows = keep(rows.join(popular, "node"), "popular-columns")
+    elsewhere = (rows.where("popular <> key").groupBy("key", "popular").agg(F.count("*").alias("texts"))
+                 .groupBy("key").agg(F.max(F.struct("texts", "popular")).alias("other")))
+    # Of the largest group, or of the most texts that meet elsewhere, no two need to meet here.
+    main = F.when(F.col("other.texts") > F.col("group.texts"), F.col("popular") == F.col("other.popular")).otherwise(F.col("root") == F.col("group.root"))
+    rows = rows.join(elsewhere, "key", "left").select("key", "node", "size", "root", main.alias("main"), F.floor(F.log(BAND, "size")).alias("band"))
+    rest = rows.where("not main").select("key").distinct()
+    rows = keep(rows.join(rest, "key", "left_semi"), "texts-to-compare")
     parts = rows.groupBy("key", "main", "band").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("parts"))
     rows = rows.join(parts, ["key", "main", "band"]).withColumn("block", F.struct("main", "band", F.pmod(F.xxhash64("node"), "parts").alias("part")))
     every_part = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
@@ -204,8 +227,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sizes = keep(rows.mapInArrow(_sizes, "row long, doc_id long, n_shingles long, node long"), "sizes")
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        wanted = sizes.join(nodes.select("node").distinct(), "node").groupBy("node").agg(F.min("row").alias("row"))
-        return keep(rows.join(wanted, "row", "left_semi").select("text").mapInArrow(shingle_rows, "node long, shingles array<long>"), "shingle-sets")
+        wanted = keep(sizes.join(nodes.select("node").distinct(), "node").groupBy("node").agg(F.min("row").alias("row")), "wanted-rows")
+        return keep(likely_in(rows, "row", wanted).join(wanted, "row", "left_semi").select("text").mapInArrow(shingle_rows, "node long, shingles array<long>"), "shingle-sets")
 
     entries = columns(rows)
     pairs = keep(overlapping_pairs(entries).union(hub_pairs(entries)).distinct(), "pairs")
