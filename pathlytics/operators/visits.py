@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathlytics.functions.timefn import DAY_MS, HOUR_MS, hour_bucket, in_range, ts_lit
@@ -74,3 +74,28 @@ def traffic_alerts(sites: DataFrame, events: DataFrame, now_ms: int, limit: floa
     deviation = (F.col("visits") - F.col("expected")) / F.sqrt(F.greatest("expected", F.lit(1.0)))
     return filled.withColumn("deviation", deviation).where(F.abs("deviation") > limit).select(
         "website_id", "bucket_hour", F.col("visits").cast("long"), "expected", "deviation")
+
+
+def suggest_funnels(events: DataFrame, limit: int = 8) -> DataFrame:
+    """The two-step paths that most visits take before each custom event of a site.
+
+    Steps are written as in the funnel form: a page by its path, a custom event as
+    ``event:`` and its name. Events without either give no step, nor does a path that
+    starts like an event. A visit takes a path if it reaches its three different steps
+    in order, with anything in between. Returns ``website_id, goal, rank, step_1,
+    step_2, visits`` for the ``limit`` most taken paths, ties by step_1, then step_2.
+    """
+    visit = ["website_id", "session_id"]
+    step = (F.when((F.col("type") == 0) & (F.col("url_path") != "") & ~F.startswith("url_path", F.lit("event:")), F.col("url_path"))
+            .when((F.col("type") == 1) & (F.col("name") != ""), F.concat(F.lit("event:"), "name")))
+    steps = events.select(*visit, F.struct("ts", "event_id").alias("at"), step.alias("step")).where("step is not null")
+    goals = steps.where(F.startswith("step", F.lit("event:"))).groupBy(*visit, F.col("step").alias("goal")).agg(F.max("at").alias("goal_at"))
+    # What follows a visit's last custom event leads to none.
+    ended = steps.join(goals.groupBy(*visit).agg(F.max("goal_at").alias("end")), visit).where("at < end")
+    first = ended.groupBy(*visit, F.col("step").alias("step_1")).agg(F.min("at").alias("first_at"))
+    second = (ended.withColumnRenamed("step", "step_2").join(first, visit).where("first_at < at and step_1 <> step_2")
+              .groupBy(*visit, "step_1", "step_2").agg(F.min("at").alias("second_at")))
+    paths = (second.join(goals, visit).where("second_at < goal_at and goal <> step_1 and goal <> step_2")
+             .groupBy("website_id", "goal", "step_1", "step_2").agg(F.count(F.lit(1)).alias("visits")))
+    rank = F.row_number().over(Window.partitionBy("website_id", "goal").orderBy(F.desc("visits"), "step_1", "step_2"))
+    return paths.withColumn("rank", rank).where(F.col("rank") <= limit).select("website_id", "goal", "rank", "step_1", "step_2", "visits")

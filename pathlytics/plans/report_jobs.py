@@ -230,3 +230,8 @@ def prop_breakdown_job(spark: SparkSession, root: str, site_id: int = 0, start=E
 def traffic_alerts_job(spark: SparkSession, root: str, now: str = NOW) -> DataFrame:
     """Hours of the last week with unusually many or few visits."""
     return visits.traffic_alerts(read_table(spark, root, "sites"), _events(spark, root), to_ms(now))
+
+
+def suggest_funnels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Funnels worth saving: the paths that most visits take before each custom event."""
+    return visits.suggest_funnels(_events(spark, root))

@@ -85,3 +85,17 @@ figures AS (SELECT website_id, bucket_hour, coalesce(sum(n) FILTER (WHERE hour =
             WHERE hour IS NULL OR (bucket_hour - hour) BETWEEN 0 AND 168 AND (bucket_hour - hour) % 24 = 0 GROUP BY ALL)
 SELECT *, (visits - expected) / sqrt(greatest(expected, 1)) AS deviation FROM figures WHERE abs(deviation) > 3
 """
+
+SUGGEST_FUNNELS_SQL = """
+WITH steps AS (
+  SELECT website_id, session_id, row_number() OVER (PARTITION BY website_id, session_id ORDER BY ts, event_id) AS n,
+         CASE WHEN type = 0 AND url_path <> '' AND NOT starts_with(url_path, 'event:') THEN url_path
+              WHEN type = 1 AND name <> '' THEN 'event:' || name END AS step
+  FROM tracked_events),
+paths AS (
+  SELECT a.website_id, c.step AS goal, a.step AS step_1, b.step AS step_2, count(DISTINCT a.session_id) AS visits
+  FROM steps a JOIN steps b USING (website_id, session_id) JOIN steps c USING (website_id, session_id)
+  WHERE a.n < b.n AND b.n < c.n AND starts_with(c.step, 'event:') AND a.step <> b.step AND a.step <> c.step AND b.step <> c.step GROUP BY ALL)
+SELECT website_id, goal, row_number() OVER (PARTITION BY website_id, goal ORDER BY visits DESC, step_1, step_2) AS rank, step_1, step_2, visits
+FROM paths QUALIFY rank <= 8
+"""

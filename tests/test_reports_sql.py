@@ -34,6 +34,7 @@ CASES = [
     (R.session_length_histogram_job, V.SESSION_LENGTH_HISTOGRAM_SQL),
     (R.prop_breakdown_job, V.PROP_BREAKDOWN_SQL),
     (R.traffic_alerts_job, V.TRAFFIC_ALERTS_SQL),
+    (R.suggest_funnels_job, V.SUGGEST_FUNNELS_SQL),
 ]
 
 
