@@ -58,7 +58,8 @@ def _ordered_patterns(patterns: dict[str, str]) -> list[tuple[str, str]]:
     return sorted(patterns.items(), key=lambda kv: (-len(kv[0]), kv[0]))
 
 
-def referrer_class(r: Column, parsable: Column, host: Column, domain: Column) -> tuple[Column, Column]:
+def referrer_class(r: Column, parsable: Column, host: Column, domain: Column,
+                   social: dict[str, str] = SOCIAL_PATTERNS) -> tuple[Column, Column]:
     """(ref_class, ref_source) from the referrer text, whether it parses, its lower-cased host
     and the site's domain (all plain column references)."""
     dom = F.lower(F.coalesce(domain, F.lit("")))
@@ -68,7 +69,7 @@ def referrer_class(r: Column, parsable: Column, host: Column, domain: Column) ->
     src = F.when(direct, F.lit("")).when(internal, F.lit(""))
     for pattern, name in _ordered_patterns(SEARCH_PATTERNS):
         cls, src = cls.when(host.contains(pattern), F.lit(REF_SEARCH)), src.when(host.contains(pattern), F.lit(name))
-    for pattern, name in _ordered_patterns(SOCIAL_PATTERNS):
+    for pattern, name in _ordered_patterns(social):
         cls, src = cls.when(host.contains(pattern), F.lit(REF_SOCIAL)), src.when(host.contains(pattern), F.lit(name))
     return cls.otherwise(F.lit(REF_REFERRAL)).cast("int"), src.otherwise(F.regexp_replace(host, r"^www\.", ""))
 

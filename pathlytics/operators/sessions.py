@@ -27,15 +27,14 @@ def _ordered(df: DataFrame) -> DataFrame:
     return df.withColumn("_ms", epoch_ms("ts")).withColumn("_chunk", F.floor(F.col("_ms") / CHUNK_MS))
 
 
-def _scan(df: DataFrame, anchor: Column, gap_ms: int) -> DataFrame:
-    """Shared two-level scan.
+def _scan(df: DataFrame, anchor: Column, gap_ms: int, key: list[str] = VISIT_KEY) -> DataFrame:
+    """Shared two-level scan over the events of each ``key``.
 
     ``anchor`` gives, per event, a session id the event forces (stored events
     keep theirs) or NULL. An event without an anchor opens a session when it is
     the first of its key or follows the previous event by ``gap_ms`` or more;
     otherwise it takes the session of the previous event. Adds ``session_id``.
     """
-    key = VISIT_KEY
     ck = key + ["_chunk"]
     df = _ordered(df)
     in_chunk = Window.partitionBy(*ck).orderBy("_ms", "event_id")
@@ -76,6 +75,15 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     return _scan(base, F.lit(None).cast("long"), gap_ms)
 
 
+def runs(events: DataFrame, key: list[str], gap_ms: int) -> DataFrame:
+    """Give each event the id of the first event of its run (adds ``session_id``).
+
+    Events that agree in ``key``, ordered by (ts, event_id), form a run while each
+    follows the one before it by less than ``gap_ms``, across midnight too.
+    """
+    return _scan(events, F.lit(None).cast("long"), gap_ms, key)
+
+
 def stitch_sessions(stored: DataFrame, new: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessionize new events against stored ones whose sessions are fixed.
 

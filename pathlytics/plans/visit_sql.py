@@ -99,3 +99,19 @@ paths AS (
 SELECT website_id, goal, row_number() OVER (PARTITION BY website_id, goal ORDER BY visits DESC, step_1, step_2) AS rank, step_1, step_2, visits
 FROM paths QUALIFY rank <= 8
 """
+
+DROP_RESENDS_SQL = """
+WITH sent AS (
+  SELECT event_id, website_id, ts, lag(ts) OVER alike AS previous, visitor_hash, type, coalesce(name, '') AS n, coalesce(url_path, '') AS u,
+         coalesce(page_title, '') AS t, coalesce(referrer, '') AS r, coalesce(lcp, 0) AS a, coalesce(inp, 0) AS b, coalesce(cls, 0) AS c,
+         coalesce(ttfb, 0) AS d, coalesce(val, 0) AS v
+  FROM tracked_events
+  WINDOW alike AS (PARTITION BY website_id, visitor_hash, type, coalesce(name, ''), coalesce(url_path, ''), coalesce(page_title, ''),
+    coalesce(referrer, ''), coalesce(lcp, 0), coalesce(inp, 0), coalesce(cls, 0), coalesce(ttfb, 0), coalesce(val, 0) ORDER BY ts, event_id)
+), judged AS (SELECT *, coalesce(epoch_ms(ts) - epoch_ms(previous) <= 5000, false) AS resent FROM sent)
+SELECT event_id, website_id, kept_id FROM (
+  SELECT event_id, website_id, resent, last_value(CASE WHEN NOT resent THEN event_id END IGNORE NULLS) OVER (
+    PARTITION BY website_id, visitor_hash, type, n, u, t, r, a, b, c, d, v ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS kept_id
+  FROM judged)
+WHERE resent
+"""
