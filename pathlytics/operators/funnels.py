@@ -1,12 +1,11 @@
 """Conversion funnels: how many sessions reach each step of an ordered list.
 
 A session is walked in (ts, event_id) order with a pointer at step 1; an
-event matching the current step advances the pointer by one. That walk is
-greedy, so the event that completes step i is the earliest event after step
-i-1's that matches step i. Each step is therefore one min-aggregate over the
-step's matching events joined to the sessions that reached the previous step:
-no session's events are ever gathered into one array, and a huge session is
-handled by partial aggregation like any other group.
+event matching the current step advances the pointer by one. Each minute of a
+session is summarized on its own, as a table that says for every step at which
+the pointer can enter where it leaves. The tables of a session's minutes are then
+followed one after the other, so a long session is spread over many tasks and
+only a minute's matching events ever meet in one array.
 
 Steps are either URL steps (a pageview whose ``url_path`` equals the name) or
 event steps (a custom event whose ``name`` equals it).
@@ -14,15 +13,16 @@ event steps (a custom event whose ``name`` equals it).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pathlytics.functions.timefn import in_range
+from pathlytics.functions.timefn import epoch_ms, in_range
 from pathlytics.operators.scope import site_filter
 from pathlytics.plans.sizing import broadcast_if_small
 from pathlytics.sources.payload import funnel_steps
 
+STRETCH_MS = 60_000
 STEP_COLUMNS = ["step_no", "step", "count", "percentage", "dropoff"]
 
 
@@ -38,36 +38,32 @@ def event_tokens(events: DataFrame) -> DataFrame:
             .filter(F.col("token").isNotNull()))
 
 
-def funnel_depth_counts(events: DataFrame, steps: DataFrame, max_steps: int, by_site: bool) -> DataFrame:
-    """Sessions reaching each step, per funnel.
+def funnel_depth_counts(events: DataFrame, steps: DataFrame, by_site: bool) -> DataFrame:
+    """Sessions reaching each step, per funnel, from one scan of the events whatever the number of steps.
 
     ``steps``: (funnel_id, website_id, step_no, is_url, name). With ``by_site``
     a funnel only sees events of its own website_id; otherwise all of them.
     Returns (funnel_id, step_no, count) for steps reached by at least one session.
     """
-    step_keys = steps.select("funnel_id", "website_id", "step_no",
-                             _token(F.col("is_url"), F.col("name")).alias("token"))
-    step_keys = broadcast_if_small(step_keys)
-    tokens = event_tokens(events)
+    last = F.max("step_no").over(Window.partitionBy("funnel_id"))
+    step_keys = broadcast_if_small(steps.select("funnel_id", "website_id", "step_no", last.alias("last"),
+                                                _token(F.col("is_url"), F.col("name")).alias("token")))
     keys = ["token", "website_id"] if by_site else ["token"]
-    if not by_site:
-        step_keys = step_keys.drop("website_id")
-    matches = tokens.join(step_keys, keys, "inner").select("funnel_id", "session_id", "step_no", "ord")
-
-    reached = (matches.filter(F.col("step_no") == 1).groupBy("funnel_id", "session_id")
-               .agg(F.min("ord").alias("ord")))
-    counts = [reached.groupBy("funnel_id").agg(F.count(F.lit(1)).alias("count")).withColumn("step_no", F.lit(1))]
-    for i in range(2, max_steps + 1):
-        cand = (matches.filter(F.col("step_no") == i).withColumnRenamed("ord", "_ord")
-                .join(reached.withColumnRenamed("ord", "_prev"), ["funnel_id", "session_id"], "inner")
-                .filter(F.col("_ord") > F.col("_prev")))
-        reached = cand.groupBy("funnel_id", "session_id").agg(F.min("_ord").alias("ord"))
-        counts.append(reached.groupBy("funnel_id").agg(F.count(F.lit(1)).alias("count"))
-                      .withColumn("step_no", F.lit(i)))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    # An event that matches several steps completes one of them only, so its later steps are tried first.
+    hit = F.struct("ord", (-F.col("step_no")).alias("back"))
+    stretch = F.floor(epoch_ms("ord.ts") / STRETCH_MS).alias("stretch")
+    matches = (event_tokens(events).join(step_keys if by_site else step_keys.drop("website_id"), keys, "inner")
+               .select("funnel_id", "session_id", "last", stretch, hit.alias("hit")))
+
+    def pass_step(leaves: Column, match: Column) -> Column:
+        return F.transform(leaves, lambda at: F.when(at + match["back"] == -1, at + 1).otherwise(at))
+
+    leaves = F.aggregate(F.sort_array(F.collect_list("hit")), F.sequence(F.lit(0), F.first("last")), pass_step)
+    tables = matches.groupBy("funnel_id", "session_id", "stretch").agg(leaves.alias("leaves"))
+    depth = F.aggregate(F.sort_array(F.collect_list(F.struct("stretch", "leaves"))), F.lit(0), lambda at, table: F.get(table["leaves"], at))
+    depths = tables.groupBy("funnel_id", "session_id").agg(depth.alias("depth")).where("depth > 0")
+    return (depths.select("funnel_id", F.explode(F.sequence(F.lit(1), "depth")).alias("step_no"))
+            .groupBy("funnel_id", "step_no").agg(F.count(F.lit(1)).alias("count")))
 
 
 def _with_ratios(df: DataFrame, key: list[str]) -> DataFrame:
@@ -94,7 +90,7 @@ def funnel(events: DataFrame, steps: list[tuple[str, bool]], site_id: int, start
         return step_rows.select(F.col("step_no"), F.col("name").alias("step"), F.lit(0).cast("long").alias("count"),
                                 F.lit(0.0).alias("percentage"), F.lit(0.0).alias("dropoff"))
     scoped = events.filter(site_filter(site_id) & in_range("ts", start_ms, end_ms))
-    counts = funnel_depth_counts(scoped, step_rows, len(steps), by_site=False)
+    counts = funnel_depth_counts(scoped, step_rows, by_site=False)
     out = (step_rows.join(counts, ["funnel_id", "step_no"], "left")
            .select("funnel_id", "step_no", F.col("name").alias("step"),
                    F.coalesce("count", F.lit(0)).cast("long").alias("count")))
@@ -133,12 +129,7 @@ def saved_funnels(funnels: DataFrame, events: DataFrame, start_ms: int, end_ms:
     steps = parse_funnel_steps(chosen)
     defs = chosen.select(F.col("id").alias("funnel_id"), "website_id", "name")
     step_rows = steps.select(F.col("id").alias("funnel_id"), "website_id", "step_no", "is_url", "name")
-    max_steps = step_rows.agg(F.max("step_no")).first()[0] or 0
-    scoped = events.filter(in_range("ts", start_ms, end_ms))
-    if max_steps:
-        counts = funnel_depth_counts(scoped, step_rows, int(max_steps), by_site=True)
-    else:
-        counts = step_rows.select("funnel_id", "step_no", F.lit(0).cast("long").alias("count")).limit(0)
+    counts = funnel_depth_counts(events.filter(in_range("ts", start_ms, end_ms)), step_rows, by_site=True)
     out = (step_rows.join(counts, ["funnel_id", "step_no"], "left")
            .select("funnel_id", "step_no", F.col("name").alias("step"), "is_url",
                    F.coalesce("count", F.lit(0)).cast("long").alias("count")))
