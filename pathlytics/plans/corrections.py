@@ -62,20 +62,23 @@ def restate_referrers(store: LastingStore, sites: DataFrame, social: dict[str, s
     rollup are counted anew. Sites that are not in ``sites`` keep what they have.
     Running it twice equals running it once.
     """
-    def judged(days=None):
-        return corrections.with_present_referrers(store.read("tracked_events", days), sites, social)
-
-    def restated(rows):
-        return rows.withColumns({"ref_class": F.col("new_class"), "ref_source": F.col("new_source")}).drop("new_class", "new_source")
-
-    same = F.col("new_class").eqNullSafe(F.col("ref_class")) & F.col("new_source").eqNullSafe(F.col("ref_source"))
-    days = [r.part for r in judged().where(~same).select("part").distinct().collect()]
+    def restated(days=None):
+        rows = corrections.with_present_referrers(store.read("tracked_events", days), sites, social)
+        same = F.col("new_class").eqNullSafe(F.col("ref_class")) & F.col("new_source").eqNullSafe(F.col("ref_source"))
+        return rows.withColumns({"changed": ~same, "ref_class": F.col("new_class"), "ref_source": F.col("new_source")}).drop("new_class", "new_source")
+
+    # The few columns that counting needs are written once. Filters on columns just derived would repeat all rules in each condition.
+    path = scratch_path(store.spark, "restated")
+    narrow = restated().select("website_id", "session_id", "visitor_hash", "ts", "ref_source", "changed", "part")
+    narrow.write.parquet(path)
+    narrow = store.spark.read.schema(narrow.schema).parquet(path)
+    days = [r.part for r in narrow.where("changed").select("part").distinct().collect()]
     changes = {}
     if days:
-        events = restated(judged(days))
+        events = restated(days).drop("changed")
         changes = {"tracked_events": Change(events, days), "sessions": Change(corrected_sessions(store, days, events), days)}
     start = first_whole(store, DAY_MS) * DAY_MS
     since = [part for part in store.parts("daily_dims") if part >= str(ms_to_date(start))]
-    counted = rollup_dimensions(restated(judged()).where(F.col("ts") >= ts_lit(start)), ["referrer"])
+    counted = rollup_dimensions(narrow.where(F.col("ts") >= ts_lit(start)), ["referrer"])
     others = store.read("daily_dims", since).where(F.col("dimension") != "referrer")
     store.publish(changes | {"daily_dims": Change(others.unionByName(dated("daily_dims", counted)), since)})
