@@ -6,62 +6,83 @@ marks, and overlapping intervals join. The state holds each visitor's joined
 intervals while late rows can still touch them. A micro-batch writes only what
 changes in the number of visitors at a mark (+1 where an interval begins, -1
 where it ends), and the count at a mark is the sum of all changes up to it. An
-event costs at most two rows, and no set of visitors is ever gathered.
+event costs at most two rows.
+
+Visitors are dealt into a fixed number of groups, and each group has one entry in
+the state: the work for an entry is the same however many visitors it holds, so a
+micro-batch takes time by its rows and not by its visitors.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 MARK_MS, WINDOW_MARKS, LATENESS = 15_000, 20, "15 minutes"
+# Part of the stored state: a stream that goes on from a checkpoint needs the number that it began with.
+VISITOR_GROUPS = 512
 CHANGES = "website_id long, mark long, change long"
+PRESENCE = pa.schema([("website_id", pa.int64()), ("visitor_hash", pa.binary()), ("start", pa.int64()), ("end", pa.int64())])
+
+
+def to_bytes(intervals: pd.DataFrame) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, PRESENCE) as writer:
+        writer.write_table(pa.Table.from_pandas(intervals, PRESENCE, preserve_index=False))
+    return sink.getvalue().to_pybytes()
 
 
-def joined(intervals: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Half-open intervals with those that touch or overlap made one, in order."""
-    found: list[tuple[int, int]] = []
-    for start, end in sorted(intervals):
-        if found and start <= found[-1][1]:
-            found[-1] = (found[-1][0], max(end, found[-1][1]))
-        else:
-            found.append((start, end))
-    return found
+def from_bytes(stored: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(stored).read_all().to_pandas()
 
 
-def presence_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a visitor's new events change in the site's count at each mark."""
+def joined(intervals: pd.DataFrame) -> pd.DataFrame:
+    """Each visitor's half-open intervals with those that touch or overlap made one."""
+    visitor = intervals.groupby(["website_id", "visitor_hash"], sort=False, dropna=False).ngroup().to_numpy()
+    order = np.lexsort((intervals["start"].to_numpy(), visitor))
+    rows, visitor = intervals.iloc[order].reset_index(drop=True), visitor[order]
+    reach = rows["end"].groupby(visitor).cummax().to_numpy()
+    begins = np.ones(len(rows), dtype=bool)
+    begins[1:] = (visitor[1:] != visitor[:-1]) | (rows["start"].to_numpy()[1:] > reach[:-1])
+    return rows[begins].assign(end=reach[np.append(begins[1:], True)])
+
+
+def presence_changes(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the new events of a group of visitors change in their sites' counts at each mark."""
     if state.hasTimedOut:
         state.remove()
         return
-    before = list(zip(*state.get)) if state.exists else []
-    marks = {int(mark) for batch in batches for mark in batch["mark"].unique()}
-    after = joined([*before, *((mark, mark + WINDOW_MARKS) for mark in marks)])
-    changes = Counter()
-    for sign, intervals in ((1, after), (-1, before)):
-        for start, end in intervals:
-            changes[start] += sign
-            changes[end] -= sign
+    seen = pd.concat([batch[["website_id", "visitor_hash", "mark"]] for batch in batches], ignore_index=True)
+    new = seen.rename(columns={"mark": "start"}).assign(end=seen["mark"] + WINDOW_MARKS)
+    before = from_bytes(state.get[0]) if state.exists else new[:0]
+    after = joined(pd.concat([before, new], ignore_index=True) if len(before) else new)
+    edges = [pd.DataFrame({"website_id": rows["website_id"], "mark": rows[edge], "change": change})
+             for rows, sign in ((after, 1), (before, -1)) for edge, change in (("start", sign), ("end", -sign)) if len(rows)]
+    changes = pd.concat(edges).groupby(["website_id", "mark"], dropna=False, as_index=False)["change"].sum()
     # No later row can reach an interval that ended before the watermark.
-    kept = [(start, end) for start, end in after if end * MARK_MS > state.getCurrentWatermarkMs()]
-    state.update(([start for start, _ in kept], [end for _, end in kept]))
-    state.setTimeoutTimestamp(after[-1][1] * MARK_MS)
-    rows = [(key[0], mark, change) for mark, change in changes.items() if change]
-    yield pd.DataFrame(rows, columns=["website_id", "mark", "change"])
+    kept = after[after["end"] * MARK_MS > state.getCurrentWatermarkMs()]
+    if len(kept):
+        state.update((to_bytes(kept),))
+        state.setTimeoutTimestamp(int(kept["end"].max()) * MARK_MS)
+    elif state.exists:
+        state.remove()
+    yield changes[changes["change"] != 0]
 
 
 def live_visitor_changes(events: DataFrame) -> DataFrame:
     """(website_id, mark, change) of a stream of events; rows up to 15 minutes late count."""
     mark = F.ceil(F.unix_micros("ts") / (MARK_MS * 1000)).alias("mark")
-    return (events.withWatermark("ts", LATENESS).select("website_id", "visitor_hash", "ts", mark)
-            .groupBy("website_id", "visitor_hash")
-            .applyInPandasWithState(presence_changes, CHANGES, "starts array<long>, ends array<long>", "append", GroupStateTimeout.EventTimeTimeout))
+    group = F.pmod(F.xxhash64("website_id", "visitor_hash"), F.lit(VISITOR_GROUPS)).alias("visitor_group")
+    return (events.withWatermark("ts", LATENESS).select("website_id", "visitor_hash", "ts", mark, group)
+            .groupBy("visitor_group")
+            .applyInPandasWithState(presence_changes, CHANGES, "intervals binary", "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def live_visitor_stream(spark: SparkSession, events: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pathlytics.session import scratch_path
 from pathlytics.sources.tables import stream_table
-from pathlytics.streaming.live import latest_live_counts, live_visitor_stream
+from pathlytics.streaming.live import VISITOR_GROUPS, latest_live_counts, live_visitor_stream
 from tests.test_corrections import events_of
 from tests.test_funnels import START
 
@@ -40,3 +40,14 @@ def test_late_rows_restarts_and_repeats(spark):
     # A micro-batch written twice counts once.
     spark.read.parquet(f"{root}/changes").where("batch_id = 0").write.mode("append").parquet(f"{root}/changes")
     assert latest_live_counts(spark, f"{root}/changes").count() == len(found)
+
+
+def test_state_entries_do_not_grow_with_visitors(spark):
+    rows = [{"event_id": i, "website_id": i % 3, "visitor_hash": i.to_bytes(4), "ts": START + timedelta(seconds=i % 900)} for i in range(3000)]
+    root = scratch_path(spark, "live-groups")
+    events_of(spark, rows).coalesce(1).write.parquet(f"{root}/tracked_events-0.parquet")
+    query = live_visitor_stream(spark, stream_table(spark, root, "tracked_events"), f"{root}/changes", f"{root}/state", {"availableNow": True})
+    entries = [operator.numRowsTotal for progress in query.recentProgress for operator in progress.stateOperators]
+    assert 0 < max(entries) <= VISITOR_GROUPS
+    found = {(r.website_id, int(r.end)): r.visitors for r in latest_live_counts(spark, f"{root}/changes").withColumn("end", F.unix_seconds("window_end")).collect()}
+    assert found == counted(rows)
