@@ -22,12 +22,16 @@ def resends(events: DataFrame, gap_ms: int = RESEND_GAP_MS) -> DataFrame:
     counts as '' or 0). One that comes at most ``gap_ms`` after the alike event
     before it is a resend, so a chain of close events keeps only its first,
     ``kept_id``. What was sent is compared by its SHA-256, which keeps the shuffled
-    rows narrow; a visitor with very many alike events is split by time.
+    rows narrow; a visitor with very many alike events is split by time. Events
+    without any alike one are set aside first, by a hash of eight bytes.
     """
     # Adding 0.0 makes -0.0 and 0.0 the same text.
     sent = F.struct(*[F.coalesce(c, F.lit("")).alias(c) for c in SENT_TEXTS],
                     *[(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) + F.lit(0.0)).alias(c) for c in SENT_NUMBERS])
     narrow = events.select("event_id", "website_id", "visitor_hash", "day", "ts", F.sha2(F.to_json(sent), 256).alias("_sent"))
+    narrow = narrow.withColumn("_alike", F.xxhash64("website_id", "visitor_hash", "_sent"))
+    repeated = narrow.groupBy("_alike").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_alike")
+    narrow = narrow.join(repeated, "_alike", "left_semi").drop("_alike")
     found = runs(narrow, ["website_id", "visitor_hash", "_sent"], gap_ms + 1)
     return (found.where(F.col("session_id") != F.col("event_id"))
             .select("event_id", "website_id", "day", F.col("session_id").alias("kept_id")))

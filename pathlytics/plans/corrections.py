@@ -15,6 +15,7 @@ from pathlytics.functions.timefn import DAY_MS, HOUR_MS, ms_to_date, ts_lit
 from pathlytics.operators import corrections
 from pathlytics.operators.rollups import rollup_all_dimensions, rollup_dimensions, rollup_hourly
 from pathlytics.operators.sessions import build_sessions
+from pathlytics.plans.sizing import broadcast_if_small
 from pathlytics.plans.store import Change, LastingStore, dated
 from pathlytics.session import scratch_path
 
@@ -42,11 +43,16 @@ def drop_resends(store: LastingStore, gap_ms: int = corrections.RESEND_GAP_MS) -
     found = store.spark.read.schema(found.schema).parquet(path)
     days = [str(r.day) for r in found.select("day").distinct().collect()]
     if days:
-        kept = lambda table: store.read(table, days).join(found.select("event_id"), "event_id", "left_anti")
+        resent = broadcast_if_small(found.select("event_id"), 2_000_000)
+        kept = lambda table: store.read(table, days).join(resent, "event_id", "left_anti")
         events = kept("tracked_events")
+        # Three tables need the sessions, so they are built once and written.
+        path = scratch_path(store.spark, "corrected-sessions")
         sessions = corrected_sessions(store, days, events)
+        sessions.write.parquet(path)
+        sessions = store.spark.read.schema(sessions.schema).parquet(path)
         recounted = {"hourly_stats": ("bucket_hour", HOUR_MS, rollup_hourly), "daily_dims": ("bucket_day", DAY_MS, rollup_all_dimensions)}
-        changes = {"tracked_events": Change(events, days), "event_props": Change(kept("event_props"), days), "sessions": Change(sessions, days)}
+        changes = {"tracked_events": Change(events, days, dealt=True), "event_props": Change(kept("event_props"), days), "sessions": Change(sessions, days)}
         for table, (bucket, size, rollup) in recounted.items():
             whole = F.col(bucket) >= first_whole(store, size)
             rows = store.read(table, days).where(~whole).unionByName(dated(table, rollup(events, sessions).where(whole)))

@@ -11,7 +11,7 @@ from pathlytics.operators.rollups import rollup_all_dimensions, rollup_dimension
 from pathlytics.operators.sessions import build_sessions
 from pathlytics.plans import corrections, upkeep_jobs
 from pathlytics.plans.maintenance_jobs import EXPIRY_INSTANT, backfill_dim_rollup_job
-from pathlytics.plans.store import LastingStore
+from pathlytics.plans.store import Change, LastingStore
 from pathlytics.plans.visit_sql import DROP_RESENDS_SQL
 from pathlytics.sources.tables import EVENT_COLUMNS, TRACKED_EVENTS, read_table
 from tests.helpers import duck, rows_of_spark, rows_of_sql
@@ -88,3 +88,18 @@ def test_restated_store(spark, small_root, tmp_path):
     corrections.restate_referrers(store, sites, rules)
     assert store.folders["tracked_events"] == before
     assert rows_of_spark(store.read("daily_dims").where("dimension = 'referrer'"), found.columns) == rows
+
+
+def test_only_repeated_events_are_put_in_order(spark):
+    rows = events_of(spark, [])
+    assert "LeftSemi" in resends(rows)._jdf.queryExecution().analyzed().toString()
+
+
+def test_thinned_parts_are_written_without_a_shuffle(spark, small_root, tmp_path):
+    store = upkeep_jobs.upkeep.create_store(spark, str(tmp_path / "store"), tracked_events=read_table(spark, small_root, "tracked_events"))
+    days = store.parts("tracked_events")
+    kept = store.read("tracked_events").where("event_id % 3 > 0")
+    expected = kept.count()
+    store.publish({"tracked_events": Change(kept, days, dealt=True)})
+    assert store.read("tracked_events").count() == expected
+    assert store.parts("tracked_events") == days
