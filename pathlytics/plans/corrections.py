@@ -82,7 +82,7 @@ def restate_referrers(store: LastingStore, sites: DataFrame, social: dict[str, s
     changes = {}
     if days:
         events = restated(days).drop("changed")
-        changes = {"tracked_events": Change(events, days), "sessions": Change(corrected_sessions(store, days, events), days)}
+        changes = {"tracked_events": Change(events, days, dealt=True), "sessions": Change(corrected_sessions(store, days, events), days)}
     start = first_whole(store, DAY_MS) * DAY_MS
     since = [part for part in store.parts("daily_dims") if part >= str(ms_to_date(start))]
     counted = rollup_dimensions(narrow.where(F.col("ts") >= ts_lit(start)), ["referrer"])

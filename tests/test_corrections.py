@@ -103,3 +103,10 @@ def test_thinned_parts_are_written_without_a_shuffle(spark, small_root, tmp_path
     store.publish({"tracked_events": Change(kept, days, dealt=True)})
     assert store.read("tracked_events").count() == expected
     assert store.parts("tracked_events") == days
+
+
+def test_restated_events_are_written_as_they_are_read(spark, small_root, tmp_path, monkeypatch):
+    written, write = [], LastingStore._write
+    monkeypatch.setattr(LastingStore, "_write", lambda store, table, *rest: written.append((table, *rest[2:])) or write(store, table, *rest))
+    upkeep_jobs.restate_referrers_job(spark, small_root, str(tmp_path / "store"))
+    assert [dealt for table, dealt in written if table == "tracked_events"] == [False, True]
