@@ -2,7 +2,7 @@
 
 import ipaddress
 
-from pathlytics.operators.geo import geolocate, with_location
+from pathlytics.operators.geo import bucket_digits, geolocate, range_buckets, with_location
 from pathlytics.plans.ingest import enrich_events
 from pathlytics.sources.tables import GEO_RANGES, read_table
 
@@ -25,6 +25,19 @@ def test_greatest_start_wins_in_one_left_join(spark):
     assert found == {r.event_id: r.country for r in geolocate(addrs, ranges).collect()}
 
 
+def test_an_address_meets_few_ranges_however_many_there_are(spark):
+    # Made-up ranges: a /16 and an IPv6 /32, each cut into many small networks.
+    nets = [f"10.1.{i}.{j}/26" for i in range(256) for j in (0, 64, 128, 192)] + [f"2001:db8:{i:x}::/48" for i in range(0, 65536, 64)]
+    ends = [(packed(str(n[0])), packed(str(n[-1])), str(n)) for n in map(ipaddress.ip_network, nets)]
+    ranges = spark.createDataFrame([(a, b, "AA", "r", name) for a, b, name in ends], GEO_RANGES)
+    digits = bucket_digits(ranges)
+    assert range_buckets(ranges, digits).groupBy("key").count().agg({"count": "max"}).first()[0] <= 4
+    addrs = spark.createDataFrame([(0, packed("10.1.7.130")), (1, packed("2001:db8:40::9")), (2, packed("2001:db8:41::9"))], "event_id long, addr binary")
+    found = {r.event_id: r._place.city if r._place else "" for r in with_location(addrs, ranges, "addr").collect()}
+    assert found == {0: "10.1.7.128/26", 1: "2001:db8:40::/48", 2: ""}
+    assert found == {r.event_id: r.city for r in geolocate(addrs, ranges).collect()}
+
+
 def test_bodies_are_decoded_once(spark, small_root):
     names = ["hits", "sites", "salts", "geo_ranges", "trusted_proxies"]
     plan = enrich_events(*[read_table(spark, small_root, n) for n in names])._jdf.queryExecution().optimizedPlan().toString()
